@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, used to test them."""
+
+from __future__ import annotations
+
+ORACLES: dict[str, str] = {}
