@@ -122,7 +122,8 @@ def top_n_variable(counts: DataFrame, n: int = 500) -> DataFrame:
     v = log2_values(counts)
     g = v.groupBy("dataset_id", "gene_id").agg(F.var_samp("value").alias("variance"), F.count("value").alias("k"))
     g = g.where(F.col("k") >= 2)
-    w = Window.partitionBy("dataset_id").orderBy(F.col("variance").desc(), F.col("gene_id"))
+    # Order on the value rounded to 12 places so equal variances tie exactly and break by gene id.
+    w = Window.partitionBy("dataset_id").orderBy(F.round("variance", 12).desc(), F.col("gene_id"))
     return (g.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("dataset_id", F.col("rank").cast("int"), "gene_id", "variance"))
 
@@ -249,3 +250,74 @@ def variance_stabilise(counts: DataFrame, requests: DataFrame) -> DataFrame:
     a0, a1, qq = F.col("a0"), F.col("a1"), F.col("q")
     vst = F.log2((1 + a1 + 2 * a0 * qq + 2 * F.sqrt(a0 * qq * (1 + a1 + a0 * qq))) / (4 * a0))
     return j.select("dataset_id", "observation_id", "gene_id", vst.alias("value"), "a0", "a1")
+
+
+# Reference SQL (DuckDB, tables as views) stating what the bulk jobs return.
+_UNIQUE_COUNTS_SQL = "SELECT DISTINCT dataset_id, observation_id, gene_id, count, eff_length FROM gene_counts"
+_BULK_SQL = "SELECT request_id AS dataset_id FROM run_requests WHERE pipeline IN ('bulk_rna', 'diff_abundance')"
+
+FILTER_FEATURES_ABUNDANCE_SQL = f"""
+SELECT dataset_id, gene_id, count(DISTINCT observation_id) AS passing
+FROM ({_UNIQUE_COUNTS_SQL}) WHERE count >= 1 AND dataset_id IN ({_BULK_SQL})
+GROUP BY dataset_id, gene_id HAVING count(DISTINCT observation_id) >= 1
+"""
+
+SIZE_FACTORS_SQL = f"""
+WITH c AS (SELECT * FROM ({_UNIQUE_COUNTS_SQL}) WHERE dataset_id IN ({_BULK_SQL})),
+obs AS (SELECT DISTINCT dataset_id, observation_id FROM c),
+nobs AS (SELECT dataset_id, count(*) AS n FROM obs GROUP BY dataset_id),
+used AS (SELECT c.dataset_id, gene_id FROM c JOIN nobs USING (dataset_id) WHERE count > 0
+         GROUP BY c.dataset_id, gene_id, n HAVING count(DISTINCT observation_id) = n),
+gm AS (SELECT c.dataset_id, c.gene_id, exp(avg(ln(count))) AS g FROM c JOIN used USING (dataset_id, gene_id)
+       GROUP BY c.dataset_id, c.gene_id),
+f AS (SELECT c.dataset_id, c.observation_id, quantile_cont(count / g, 0.5) AS factor
+      FROM c JOIN gm USING (dataset_id, gene_id) GROUP BY c.dataset_id, c.observation_id),
+nu AS (SELECT dataset_id, count(*) AS genes_used FROM used GROUP BY dataset_id)
+SELECT obs.dataset_id, obs.observation_id, f.factor, coalesce(nu.genes_used, 0) AS genes_used
+FROM obs LEFT JOIN f USING (dataset_id, observation_id) LEFT JOIN nu USING (dataset_id)
+"""
+
+MEDIAN_NORMALIZE_SQL = f"""
+WITH c AS (SELECT * FROM ({_UNIQUE_COUNTS_SQL}) WHERE count IS NOT NULL),
+m AS (SELECT dataset_id, observation_id, quantile_cont(count, 0.5) AS med FROM c GROUP BY ALL)
+SELECT dataset_id, observation_id, gene_id, CASE WHEN med <> 0 THEN count / med END AS value
+FROM c JOIN m USING (dataset_id, observation_id)
+"""
+
+TOP_N_VARIABLE_SQL = f"""
+WITH g AS (SELECT dataset_id, gene_id, var_samp(log2(count + 1)) AS variance
+           FROM ({_UNIQUE_COUNTS_SQL}) WHERE count IS NOT NULL GROUP BY ALL HAVING count(*) >= 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY round(variance, 12) DESC, gene_id) AS rk FROM g)
+SELECT dataset_id, CAST(rk AS INTEGER) AS rank, gene_id, variance FROM r WHERE rk <= 500
+"""
+
+WHISKER_OUTLIERS_SQL = f"""
+WITH t AS (SELECT dataset_id, observation_id, coalesce(sum(count), 0) AS total FROM ({_UNIQUE_COUNTS_SQL}) GROUP BY ALL),
+q AS (SELECT dataset_id, quantile_cont(total, 0.25) AS q1, quantile_cont(total, 0.75) AS q3 FROM t GROUP BY ALL)
+SELECT dataset_id, observation_id, total,
+       total < q1 - 1.5 * (q3 - q1) OR total > q3 + 1.5 * (q3 - q1) AS outlier
+FROM t JOIN q USING (dataset_id)
+"""
+
+MISSING_VALUE_PROFILE_SQL = f"""
+SELECT dataset_id, observation_id, count(*) AS rows, count(*) FILTER (WHERE count IS NULL) AS missing,
+       count(*) FILTER (WHERE count IS NULL) / count(*) AS share
+FROM ({_UNIQUE_COUNTS_SQL}) GROUP BY ALL
+"""
+
+BIOTYPE_SHARE_SQL = f"""
+WITH c AS (SELECT c.*, g.biotype FROM ({_UNIQUE_COUNTS_SQL}) c LEFT JOIN genes g USING (gene_id)
+           WHERE c.count IS NOT NULL),
+p AS (SELECT dataset_id, observation_id, biotype, sum(count) AS s FROM c GROUP BY ALL)
+SELECT dataset_id, observation_id, biotype,
+       CASE WHEN sum(s) OVER w <> 0 THEN s / sum(s) OVER w END AS share
+FROM p WINDOW w AS (PARTITION BY dataset_id, observation_id)
+"""
+
+BULK_QUANT_MERGE_SQL = f"""
+SELECT dataset_id, gene_id, observation_id, sum(count) AS count, avg(eff_length) AS length,
+       sum(count) IS NOT NULL AND avg(eff_length) IS NOT NULL AS complete_pair
+FROM ({_UNIQUE_COUNTS_SQL})
+WHERE dataset_id IN (SELECT request_id FROM run_requests WHERE pipeline = 'bulk_rna')
+GROUP BY ALL
+"""

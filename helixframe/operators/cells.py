@@ -159,7 +159,7 @@ def highly_variable_genes(norm: DataFrame, n_top: int = 2000, n_bins: int = 20)
          .when(F.col("bn") == 1, F.lit(0.0))
          .when(F.col("bsd") > 0, (F.col("disp") - F.col("bm")) / F.col("bsd")))
     g = g.withColumn("z", z)
-    w = Window.partitionBy("dataset_id").orderBy(F.col("z").desc_nulls_last(), F.col("gene_id"))
+    w = Window.partitionBy("dataset_id").orderBy(F.round("z", 12).desc_nulls_last(), F.col("gene_id"))
     g = g.withColumn("r", F.row_number().over(w))
     return g.select("dataset_id", "gene_id", "z", (F.col("z").isNotNull() & (F.col("r") <= n_top)).alias("hvg"))
 
@@ -261,7 +261,7 @@ def top_markers(wilcoxon: DataFrame, expression: DataFrame, n: int = 100, max_q:
     keep = ((F.col("q") <= max_q) & (F.col("logfc") >= min_logfc) & (F.col("frac_in") >= min_frac_in)
             & (F.col("frac_out") <= max_frac_out))
     j = j.where(F.coalesce(keep, F.lit(False)))
-    w = Window.partitionBy("dataset_id", "cell_type").orderBy(F.col("z").desc(), F.col("gene_id"))
+    w = Window.partitionBy("dataset_id", "cell_type").orderBy(F.round("z", 12).desc(), F.col("gene_id"))
     return (j.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("dataset_id", "cell_type", F.col("rank").cast("int"), "gene_id", "z"))
 
@@ -289,3 +289,89 @@ def dataset_size_flag(observations: DataFrame, threshold: int = 250_000) -> Data
     """``(dataset_id, cells, large)``: datasets with more than ``threshold`` cells."""
     g = observations.groupBy("dataset_id").agg(F.count_distinct("observation_id").alias("cells"))
     return g.withColumn("large", F.col("cells") > threshold)
+
+
+# Reference SQL (DuckDB, tables as views) stating what the cell jobs return.
+_PRESENT_SQL = "SELECT DISTINCT dataset_id, observation_id, gene_id, count FROM gene_counts WHERE count IS NOT NULL"
+
+CELL_QC_SQL = """
+WITH k AS (SELECT DISTINCT dataset_id, observation_id FROM gene_counts WHERE contains(observation_id, '-')),
+c AS (SELECT DISTINCT dataset_id, observation_id, gene_id, count FROM gene_counts
+      WHERE contains(observation_id, '-') AND count IS NOT NULL),
+j AS (SELECT c.*, starts_with(g.gene_name, 'MT-') AS mito,
+             starts_with(g.gene_name, 'RPS') OR starts_with(g.gene_name, 'RPL') AS ribo,
+             starts_with(g.gene_name, 'HB') AS hb
+      FROM c LEFT JOIN genes g USING (gene_id)),
+a AS (SELECT dataset_id, observation_id, sum(count) AS total,
+             count(DISTINCT gene_id) FILTER (WHERE count > 0) AS genes,
+             sum(CASE WHEN mito THEN count ELSE 0 END) AS m, sum(CASE WHEN ribo THEN count ELSE 0 END) AS r,
+             sum(CASE WHEN hb THEN count ELSE 0 END) AS h
+      FROM j GROUP BY ALL)
+SELECT k.dataset_id, k.observation_id, coalesce(total, 0) AS total, coalesce(genes, 0) AS genes,
+       CASE WHEN coalesce(total, 0) <> 0 THEN 100 * m / total END AS pct_mito,
+       CASE WHEN coalesce(total, 0) <> 0 THEN 100 * r / total END AS pct_ribo,
+       CASE WHEN coalesce(total, 0) <> 0 THEN 100 * h / total END AS pct_hb
+FROM k LEFT JOIN a USING (dataset_id, observation_id)
+"""
+
+GENE_QC_SQL = """
+WITH c AS (SELECT DISTINCT dataset_id, observation_id, gene_id, count FROM gene_counts),
+n AS (SELECT dataset_id, count(DISTINCT observation_id) AS n FROM c GROUP BY ALL),
+g AS (SELECT dataset_id, gene_id, count(*) FILTER (WHERE count > 0) AS expressing,
+             sum(coalesce(count, 0)) AS total, sum(coalesce(count, 0) ^ 2) AS ss FROM c GROUP BY ALL)
+SELECT dataset_id, gene_id, expressing, total, total / n AS mean,
+       CASE WHEN n > 1 THEN greatest((ss - total * total / n) / (n - 1), 0) END AS variance,
+       1 - expressing / n AS dropout
+FROM g JOIN n USING (dataset_id)
+"""
+
+FILTER_GENES_SQL = f"""
+SELECT dataset_id, gene_id, count(DISTINCT observation_id) FILTER (WHERE count > 0) AS cells, sum(count) AS total
+FROM ({_PRESENT_SQL}) GROUP BY ALL
+HAVING count(DISTINCT observation_id) FILTER (WHERE count > 0) >= 1 AND sum(count) >= 1
+"""
+
+LOG_NORMALIZE_SQL = f"""
+WITH c AS ({_PRESENT_SQL}),
+t AS (SELECT dataset_id, observation_id, sum(count) AS total FROM c GROUP BY ALL),
+m AS (SELECT dataset_id, quantile_cont(total, 0.5) AS target FROM t GROUP BY ALL)
+SELECT dataset_id, observation_id, gene_id,
+       CASE WHEN total <> 0 THEN ln(1 + count * target / total) ELSE 0 END AS value
+FROM c JOIN t USING (dataset_id, observation_id) JOIN m USING (dataset_id)
+"""
+
+PSEUDOBULK_SQL = f"""
+WITH o AS (SELECT DISTINCT dataset_id, observation_id, sample, cell_type FROM observations WHERE cell_type IS NOT NULL),
+s AS (SELECT dataset_id, sample, cell_type, count(DISTINCT observation_id) AS cells FROM o GROUP BY ALL
+      HAVING count(DISTINCT observation_id) >= 5)
+SELECT dataset_id, sample, cell_type, gene_id, sum(count) AS count, any_value(cells) AS cells
+FROM ({_PRESENT_SQL}) c JOIN o USING (dataset_id, observation_id) JOIN s USING (dataset_id, sample, cell_type)
+GROUP BY dataset_id, sample, cell_type, gene_id
+"""
+
+CLUSTER_COMPOSITION_SQL = """
+WITH g AS (SELECT dataset_id, cell_type, batch, count(*) AS cells
+           FROM (SELECT DISTINCT * FROM observations) WHERE cell_type IS NOT NULL GROUP BY ALL)
+SELECT dataset_id, cell_type, batch, cells, cells / sum(cells) OVER (PARTITION BY dataset_id, cell_type) AS share
+FROM g
+"""
+
+COLLAPSE_DUPLICATE_FEATURES_SQL = """
+SELECT dataset_id, observation_id, coalesce(g.gene_name, c.gene_id) AS symbol, sum(count) AS count,
+       count(DISTINCT c.gene_id) AS ids
+FROM (SELECT DISTINCT dataset_id, observation_id, gene_id, count FROM gene_counts) c
+LEFT JOIN genes g USING (gene_id) GROUP BY ALL
+"""
+
+SHARED_FEATURES_SQL = f"""
+WITH o AS (SELECT DISTINCT dataset_id, observation_id, batch FROM observations WHERE batch IS NOT NULL),
+nb AS (SELECT dataset_id, count(DISTINCT batch) AS nb FROM o GROUP BY ALL),
+p AS (SELECT c.dataset_id, c.gene_id, count(DISTINCT o.batch) AS b
+      FROM ({_PRESENT_SQL}) c JOIN o USING (dataset_id, observation_id) GROUP BY ALL)
+SELECT dataset_id, gene_id FROM p JOIN nb USING (dataset_id) WHERE b = nb
+"""
+
+DATASET_SIZE_FLAG_SQL = """
+SELECT dataset_id, count(DISTINCT observation_id) AS cells, count(DISTINCT observation_id) > 250000 AS large
+FROM observations GROUP BY ALL
+"""

@@ -204,3 +204,66 @@ def submit_preflight(events: DataFrame) -> DataFrame:
     worst = F.try_element_at(order, F.least(F.array_position(order, F.col("load")),
                                         F.array_position(order, F.col("dep"))).cast("int"))
     return j.select("job_id", "user_name", "queued", "load", "dep", worst.alias("verdict"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what the scheduler audits return.
+_STATE_NORM_SQL = """CASE
+    WHEN upper(split_part(regexp_extract(coalesce(state_text, ''), '^\\s*(\\S*)', 1), '+', 1)) = '' THEN 'unknown'
+    ELSE CASE upper(split_part(regexp_extract(coalesce(state_text, ''), '^\\s*(\\S*)', 1), '+', 1))
+        WHEN 'PENDING' THEN 'pending' WHEN 'RUNNING' THEN 'running' WHEN 'COMPLETED' THEN 'complete'
+        WHEN 'FAILED' THEN 'fail' WHEN 'CANCELLED' THEN 'fail' WHEN 'TIMEOUT' THEN 'fail'
+        WHEN 'OUT_OF_MEMORY' THEN 'fail' WHEN 'NODE_FAIL' THEN 'node_fail'
+        ELSE lower(split_part(regexp_extract(coalesce(state_text, ''), '^\\s*(\\S*)', 1), '+', 1)) END END"""
+
+_CURRENT_EVENTS_SQL = """
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY ts DESC, event_id DESC) AS rn_
+        FROM (SELECT DISTINCT * FROM job_events)) WHERE rn_ = 1
+"""
+
+JOB_STATES_SQL = f"""
+SELECT job_id, state_text, {_STATE_NORM_SQL} AS state_norm FROM ({_CURRENT_EVENTS_SQL})
+"""
+
+QUEUE_USAGE_SQL = f"""
+WITH s AS (SELECT job_id, user_name, {_STATE_NORM_SQL} AS st FROM ({_CURRENT_EVENTS_SQL})),
+g AS (SELECT user_name, count(DISTINCT job_id) FILTER (WHERE st IN ('pending', 'running')) AS queued
+      FROM s GROUP BY user_name)
+SELECT user_name, queued,
+       CASE WHEN queued >= 100 THEN 'refuse' WHEN queued >= 80 THEN 'warn' ELSE 'ok' END AS level
+FROM g
+"""
+
+DEPENDENCY_CHECK_SQL = f"""
+WITH cur AS ({_CURRENT_EVENTS_SQL}),
+e AS (SELECT DISTINCT job_id, unnest(list_distinct(list_filter(
+          string_split(regexp_extract(depends_on, 'afterok:(.*)$', 1), ':'), lambda x: x <> ''))) AS after_id
+      FROM cur WHERE depends_on IS NOT NULL),
+st AS (SELECT job_id AS after_id, {_STATE_NORM_SQL} AS after_state FROM cur)
+SELECT e.job_id, e.after_id, st.after_state,
+       CASE WHEN after_state IN ('fail', 'node_fail') THEN 'refuse' WHEN after_state IS NULL THEN 'missing'
+            WHEN after_state = 'complete' THEN 'warn' ELSE 'wait' END AS verdict
+FROM e LEFT JOIN st USING (after_id) WHERE e.job_id <> e.after_id
+"""
+
+LATEST_STEP_SQL = r"""
+WITH l AS (
+  SELECT request_id, line_no,
+         CASE WHEN regexp_matches(line, 'Submitted process > ') THEN 'A' ELSE 'B' END AS pattern,
+         trim(CASE WHEN regexp_matches(line, 'Submitted process > ')
+                   THEN regexp_extract(line, 'Submitted process > (.*?)(?: \(.*)?$', 1)
+                   ELSE regexp_extract(line, '\[[^\]/]+/[^\]]+\] process > (.*?)(?: \(.*)?$', 1) END) AS step
+  FROM run_log
+  WHERE regexp_matches(line, 'Submitted process > ') OR regexp_matches(line, '\[[^\]/]+/[^\]]+\] process > ')),
+r AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY pattern = 'A' DESC, line_no DESC) AS rn FROM l)
+SELECT request_id, step, pattern, line_no FROM r WHERE rn = 1
+"""
+
+JOB_RECORD_FIELDS_SQL = r"""
+WITH ev AS (SELECT event_id, any_value(record) AS record FROM job_events GROUP BY event_id),
+t AS (SELECT event_id, unnest(regexp_split_to_array(trim(record, ' \t'), '\s+')) AS tok,
+             generate_subscripts(regexp_split_to_array(trim(record, ' \t'), '\s+'), 1) AS pos FROM ev),
+kv AS (SELECT event_id, pos, split_part(tok, '=', 1) AS key, substr(tok, strpos(tok, '=') + 1) AS value
+       FROM t WHERE contains(tok, '='))
+SELECT event_id, key, arg_min(value, pos) AS value FROM kv GROUP BY event_id, key
+"""

@@ -186,3 +186,60 @@ def digest_proteins(proteins: DataFrame, missed: int = 2, min_len: int = 6, max_
     for o in outs[1:]:
         out = out.unionByName(o)
     return out.where(F.length("peptide").between(min_len, max_len)).distinct()
+
+
+# Reference SQL (DuckDB, tables as views) stating what the proteomics filters return.
+FILTER_PSMS_SQL = """
+SELECT run_id, file_name, precursor_id, q_value FROM (SELECT DISTINCT * FROM precursors)
+WHERE q_value <= 0.01 AND pg_q_value <= 0.01 AND NOT is_decoy
+"""
+
+FILTER_PRECURSORS_SQL = """
+SELECT DISTINCT precursor_id, charge, CAST(length(stripped_sequence) AS INTEGER) AS length FROM precursors
+WHERE charge BETWEEN 2 AND 4 AND length(stripped_sequence) BETWEEN 6 AND 40
+  AND precursor_mz BETWEEN 400 AND 2400
+  AND length(modified_sequence) - length(replace(modified_sequence, '(', '')) <= 3
+"""
+
+EXCLUDE_CONTAMINANTS_SQL = """
+WITH f AS (SELECT run_id,
+                  list_bool_or(list_transform(string_split(protein_ids, ';'), lambda x: starts_with(x, 'CONTAM_'))) AS contam,
+                  list_bool_or(list_transform(string_split(protein_ids, ';'), lambda x: starts_with(x, 'DECOY_'))) OR is_decoy AS decoy
+           FROM precursors)
+SELECT run_id, CASE WHEN contam THEN 'contam' ELSE 'decoy' END AS reason, count(*) AS dropped
+FROM f WHERE contam OR decoy GROUP BY ALL
+"""
+
+DIA_PROTEIN_QUANT_SQL = """
+WITH k AS (SELECT * FROM precursors
+           WHERE q_value <= 0.01 AND pg_q_value <= 0.01 AND charge BETWEEN 2 AND 4 AND NOT is_decoy
+             AND NOT list_bool_or(list_transform(string_split(protein_ids, ';'), lambda x: contains(x, 'CONTAM_')))
+             AND intensity IS NOT NULL),
+b AS (SELECT run_id, file_name, precursor_id, arg_max(protein_ids, intensity) AS protein_group,
+             max(intensity) AS intensity FROM k GROUP BY ALL)
+SELECT run_id, file_name, protein_group, sum(intensity) AS intensity, count(DISTINCT precursor_id) AS precursors
+FROM b GROUP BY ALL
+"""
+
+QUANT_PARQUET_EXPORT_SQL = """
+SELECT run_id, 'precursor' AS table_name, count(*) AS rows FROM (SELECT DISTINCT * FROM precursors) GROUP BY run_id
+UNION ALL
+SELECT run_id, 'protein' AS table_name, count(DISTINCT protein_ids) AS rows FROM precursors GROUP BY run_id
+"""
+
+RUN_NORMALIZE_SQL = """
+WITH f AS (SELECT * FROM (SELECT DISTINCT * FROM precursors)
+           WHERE q_value <= 0.01 AND pg_q_value <= 0.01 AND NOT is_decoy AND intensity IS NOT NULL),
+m AS (SELECT run_id, file_name, quantile_cont(intensity, 0.5) AS mf FROM f GROUP BY ALL),
+g AS (SELECT run_id, quantile_cont(mf, 0.5) AS gm FROM m GROUP BY ALL)
+SELECT run_id, file_name, precursor_id, CASE WHEN mf <> 0 THEN intensity * gm / mf END AS value
+FROM f JOIN m USING (run_id, file_name) JOIN g USING (run_id)
+"""
+
+MATCH_BETWEEN_RUNS_SQL = """
+WITH d AS (SELECT DISTINCT run_id, precursor_id, charge, precursor_mz FROM precursors
+           WHERE q_value <= 0.01 AND pg_q_value <= 0.01 AND NOT is_decoy)
+SELECT DISTINCT a.run_id AS a_run, a.precursor_id AS a_precursor, b.run_id AS b_run, b.precursor_id AS b_precursor
+FROM d a JOIN d b ON a.charge = b.charge AND a.run_id < b.run_id
+ AND abs(a.precursor_mz - b.precursor_mz) <= 10e-6 * a.precursor_mz
+"""
