@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helixframe.operators import jobs, params, sheets, storage
+from helixframe.operators import jobs, params, sheets, storage, handoff
 from helixframe.sources import catalog as cat
 from helixframe.sources import sheets as sheet_src
 from helixframe.sources.tables import Tables
@@ -157,3 +157,8 @@ def work_dir_scope(spark: SparkSession, root: str) -> DataFrame:
 def missing_inputs(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return storage.missing_inputs(t.run_requests, t.storage_listing)
+
+
+def handoff_paths(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return handoff.handoff_paths(t.run_requests, t.catalog, t.gene_counts)
