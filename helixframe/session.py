@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,9 +47,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder so iterative jobs stay shallow.
+    """Write ``df`` as a parquet table under the checkpoint folder and read it back.
 
-    A reliable checkpoint survives executor loss, unlike a local one.
+    Iterative jobs call this once per round so the next round's plan starts
+    from a file scan.  A written table survives executor loss, and, unlike
+    ``Dataset.checkpoint``, it does not carry the replaced plan's size
+    estimate forward: the estimate of a chain of joins is a product of
+    products and grows by digits every round, which stalls planning.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
