@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helixframe.operators import bulk, cells, differential as diff, embedding as emb, spatial
+from helixframe.operators import bulk, cells, differential as diff, doublets, embedding as emb, spatial
 from helixframe.session import cut_lineage
 from helixframe.sources import catalog as cat
 from helixframe.sources.tables import Tables
@@ -99,3 +99,17 @@ def spatial_analysis(spark: SparkSession, root: str) -> DataFrame:
     edges = spatial.spatial_neighbors(obs).cache()
     moran = spatial.spatial_autocorrelation(cells.log_normalize(counts), obs, edges)
     return spatial.top_svgs(moran)
+
+
+def doublet_score(spark: SparkSession, root: str) -> DataFrame:
+    return doublets.doublet_score(Tables(spark, root).gene_counts)
+
+
+def doublet_vote(spark: SparkSession, root: str) -> DataFrame:
+    """Vote of the simulated-neighbour method and the library-size method; one call removes a cell."""
+    t = Tables(spark, root)
+    sim = doublets.doublet_score(t.gene_counts).select(
+        F.lit("simulated_neighbours").alias("method"), "dataset_id", "observation_id", "doublet")
+    size = doublets.library_size_calls(t.gene_counts, t.genes).select(
+        F.lit("library_size").alias("method"), "dataset_id", "observation_id", "doublet")
+    return doublets.doublet_vote(sim.unionByName(size), threshold=1)
