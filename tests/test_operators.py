@@ -166,3 +166,36 @@ def test_ligand_receptor_pairs_brute_force(spark):
     assert len(got) == len(expect)
     for r in got.itertuples():
         assert math.isclose(r.score, expect[(r.source, r.target, r.ligand, r.receptor)], rel_tol=1e-9)
+
+
+def test_centroid_model_picks_nearest_centroid(spark):
+    from helixframe.operators import annotation_models as am
+
+    rng = random.Random(5)
+    genes = ["g1", "g2", "g3"]
+    centres = {"A": [3.0, 0.0, 1.0], "B": [0.0, 3.0, 1.0]}
+    obs, vals = [], []
+    for i in range(30):
+        ct = "A" if i % 2 else "B"
+        label = ct if i < 20 else None
+        obs.append((1, f"c{i}", label))
+        for g, m in zip(genes, centres[ct]):
+            v = max(0.0, m + rng.gauss(0, 0.5))
+            if v > 0:
+                vals.append((1, f"c{i}", g, v))
+    norm = spark.createDataFrame(vals, "dataset_id long, observation_id string, gene_id string, value double")
+    o = spark.createDataFrame(obs, "dataset_id long, observation_id string, cell_type string")
+    w, b = am.train_centroid_model(norm, o, "m")
+    pred = {r.observation_id: r.predicted for r in am.score_cells(norm, w, b).collect()}
+
+    x = pd.DataFrame(vals, columns=["d", "o", "g", "v"]).pivot(index="o", columns="g", values="v").fillna(0.0)
+    lab = {c: t for _, c, t in obs if t}
+    mu = {t: x.loc[[c for c in lab if lab[c] == t]].mean() for t in ("A", "B")}
+    for cell, row in x.iterrows():
+        nearest = min(("A", "B"), key=lambda t: float(((row - mu[t]) ** 2).sum()))
+        assert pred[cell] == nearest
+
+    clusters = spark.createDataFrame([(1, f"c{i}", i % 2) for i in range(30)],
+                                     "dataset_id long, observation_id string, cluster int")
+    voted = am.majority_by_cluster(am.score_cells(norm, w, b), clusters).toPandas()
+    assert voted.groupby("cluster").majority.nunique().eq(1).all()
