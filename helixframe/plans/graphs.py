@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helixframe.operators import bulk, cells, differential as diff, doublets, embedding as emb, spatial
+from helixframe.operators import bulk, cells, differential as diff, doublets, embedding as emb, harmonize, spatial
 from helixframe.session import cut_lineage
 from helixframe.sources import catalog as cat
 from helixframe.sources.tables import Tables
@@ -113,3 +113,7 @@ def doublet_vote(spark: SparkSession, root: str) -> DataFrame:
     size = doublets.library_size_calls(t.gene_counts, t.genes).select(
         F.lit("library_size").alias("method"), "dataset_id", "observation_id", "doublet")
     return doublets.doublet_vote(sim.unionByName(size), threshold=1)
+
+
+def harmonize_embedding(spark: SparkSession, root: str) -> DataFrame:
+    return harmonize.harmonize_embedding(_scores(spark, root), Tables(spark, root).observations)

@@ -199,3 +199,27 @@ def test_centroid_model_picks_nearest_centroid(spark):
                                      "dataset_id long, observation_id string, cluster int")
     voted = am.majority_by_cluster(am.score_cells(norm, w, b), clusters).toPandas()
     assert voted.groupby("cluster").majority.nunique().eq(1).all()
+
+
+def test_harmonize_pulls_shifted_batches_together(spark):
+    from helixframe.operators import harmonize
+
+    rng = random.Random(11)
+    scores, obs = [], []
+    for i in range(160):
+        b = "b1" if i % 2 else "b2"
+        centre = [4.0, 0.0, 0.0] if i % 4 < 2 else [0.0, 4.0, 0.0]
+        shift = [0.0, 0.0, 3.0] if b == "b2" else [0.0, 0.0, 0.0]
+        scores.append((1, f"c{i}", [c + s + rng.gauss(0, 0.3) for c, s in zip(centre, shift)]))
+        obs.append((1, f"c{i}", b))
+    obs.append((1, "c0", "b1"))                        # a repeated observation row
+    s = spark.createDataFrame(scores, "dataset_id long, observation_id string, pc array<double>")
+    o = spark.createDataFrame(obs, "dataset_id long, observation_id string, batch string")
+    out = harmonize.harmonize_embedding(s, o, n_clusters=4, rounds=4).toPandas()
+    assert len(out) == 160
+
+    def gap(col):
+        m = {b: np.mean(np.stack(out[out.batch == b][col].to_list()), axis=0) for b in ("b1", "b2")}
+        return float(np.linalg.norm(m["b1"] - m["b2"]))
+
+    assert gap("harmonized") < 0.5 * gap("pc")
