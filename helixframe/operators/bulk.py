@@ -109,7 +109,7 @@ def quantile_normalize(counts: DataFrame) -> DataFrame:
     obs = c.select("dataset_id", "observation_id").distinct()
     vals = c.select("dataset_id", "observation_id", "gene_id", F.col("count").alias("value"))
     used = complete_genes(vals, obs)
-    u = vals.join(used, ["dataset_id", "gene_id"])
+    u = vals.where(F.col("value").isNotNull()).join(used, ["dataset_id", "gene_id"])
     w = Window.partitionBy("dataset_id", "observation_id").orderBy("value", "gene_id")
     ranked = u.withColumn("r", F.row_number().over(w))
     means = ranked.groupBy("dataset_id", "r").agg(F.avg("value").alias("qvalue"))
@@ -321,3 +321,32 @@ FROM ({_UNIQUE_COUNTS_SQL})
 WHERE dataset_id IN (SELECT request_id FROM run_requests WHERE pipeline = 'bulk_rna')
 GROUP BY ALL
 """
+
+
+# Reference SQL (DuckDB): quantile normalisation over genes counted in every observation of a dataset.
+QUANTILE_NORMALIZE_SQL = """
+WITH c AS (SELECT DISTINCT dataset_id, observation_id, gene_id, count FROM gene_counts),
+obs AS (SELECT dataset_id, count(DISTINCT observation_id) AS n FROM c GROUP BY dataset_id),
+used AS (SELECT c.dataset_id, c.gene_id FROM c JOIN obs USING (dataset_id) WHERE c.count IS NOT NULL
+         GROUP BY c.dataset_id, c.gene_id, obs.n HAVING count(DISTINCT c.observation_id) = obs.n),
+ranked AS (SELECT c.dataset_id, c.observation_id, c.gene_id, c.count,
+                  row_number() OVER (PARTITION BY c.dataset_id, c.observation_id ORDER BY c.count, c.gene_id) AS pos
+           FROM c JOIN used USING (dataset_id, gene_id) WHERE c.count IS NOT NULL),
+means AS (SELECT dataset_id, pos, avg(count) AS q FROM ranked GROUP BY dataset_id, pos)
+SELECT ranked.dataset_id, ranked.observation_id, ranked.gene_id, means.q AS value
+FROM ranked JOIN means USING (dataset_id, pos)
+"""
+
+# Reference SQL (DuckDB): Euclidean distances between bulk observations on log2(count + 1) of complete genes.
+SAMPLE_DISTANCE_SQL = f"""
+WITH c AS (SELECT DISTINCT dataset_id, observation_id, gene_id, count FROM gene_counts
+           WHERE dataset_id IN ({_BULK_SQL})),
+obs AS (SELECT dataset_id, count(DISTINCT observation_id) AS n FROM c GROUP BY dataset_id),
+v AS (SELECT dataset_id, observation_id, gene_id, log2(count + 1) AS x FROM c WHERE count IS NOT NULL),
+used AS (SELECT v.dataset_id, v.gene_id FROM v JOIN obs USING (dataset_id)
+         GROUP BY v.dataset_id, v.gene_id, obs.n HAVING count(DISTINCT v.observation_id) = obs.n)
+SELECT a.dataset_id, a.observation_id AS a, b.observation_id AS b, sqrt(sum((a.x - b.x) * (a.x - b.x))) AS distance
+FROM v a JOIN used u ON a.dataset_id = u.dataset_id AND a.gene_id = u.gene_id
+JOIN v b ON b.dataset_id = a.dataset_id AND b.gene_id = a.gene_id AND a.observation_id < b.observation_id
+GROUP BY a.dataset_id, a.observation_id, b.observation_id
+"""
