@@ -184,4 +184,27 @@ def sample_variance(s, ss, n) -> Column:
     return F.when(n > 1, F.greatest((ss - s * s / n) / (n - 1), F.lit(0.0)))
 
 
+def average_rank(df: DataFrame, keys: list[str], value: str, out: str = "rank", buckets: int = 64) -> DataFrame:
+    """Adds ``out``: the 1-based rank of ``value`` within ``keys``, ties sharing their mean position.
+
+    Exact, but no task sorts a whole group: each group's values are cut into
+    value ranges at approximate quantiles, ranges are counted and prefix-summed
+    (a few rows per group), and only values inside one range are sorted
+    together.  Equal values always fall in the same range, so ties stay whole.
+    """
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = df.groupBy(*keys).agg(F.percentile_approx(value, fractions, 10000).alias("_bounds"))
+    v = F.col(value)
+    x = df.join(bounds, keys).withColumn("_range", F.size(F.filter("_bounds", lambda b: b < v))).drop("_bounds")
+    sizes = x.groupBy(*keys, "_range").agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_range")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    sizes = sizes.select(*keys, "_range", F.coalesce(before, F.lit(0)).alias("_before"))
+    x = x.join(sizes, [*keys, "_range"])
+    inside = Window.partitionBy(*keys, "_range").orderBy(value)
+    ties = Window.partitionBy(*keys, "_range", value)
+    r = F.col("_before") + F.rank().over(inside) + (F.count("*").over(ties) - 1) / 2.0
+    return x.withColumn(out, r).drop("_range", "_before")
+
+
 ship_by_value(__name__)

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from helixframe.functions.stats import bh_adjust, nan_to_null, normal_pvalue, sample_variance, t_pvalue, welch
+from helixframe.functions.stats import (average_rank, bh_adjust, nan_to_null, normal_pvalue, sample_variance, t_pvalue,
+                                        welch)
 from helixframe.operators.bulk import unique_counts
 
 
@@ -235,9 +236,7 @@ def rank_genes_wilcoxon(norm: DataFrame, observations: DataFrame) -> DataFrame:
     v = norm.join(lab, ["dataset_id", "observation_id"]).where(F.col("value") > 0)
     n_lab = lab.groupBy("dataset_id").agg(F.count("*").alias("N"))
     nnz = v.groupBy("dataset_id", "gene_id").agg(F.count("*").alias("nnz"))
-    w = Window.partitionBy("dataset_id", "gene_id").orderBy("value")
-    ties = Window.partitionBy("dataset_id", "gene_id", "value")
-    v = v.withColumn("r", F.rank().over(w) + (F.count("*").over(ties) - 1) / 2.0)
+    v = average_rank(v, ["dataset_id", "gene_id"], "value", "r")
     rs = v.groupBy("dataset_id", "cell_type", "gene_id").agg(F.sum("r").alias("rsum"), F.count("*").alias("nz_in"))
     sizes = lab.groupBy("dataset_id", "cell_type").agg(F.count("*").alias("n_in"))
     grid = norm.select("dataset_id", "gene_id").distinct().join(sizes, "dataset_id")

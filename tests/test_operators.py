@@ -223,3 +223,19 @@ def test_harmonize_pulls_shifted_batches_together(spark):
         return float(np.linalg.norm(m["b1"] - m["b2"]))
 
     assert gap("harmonized") < 0.5 * gap("pc")
+
+
+def test_average_rank_matches_pandas_with_a_hot_group(spark):
+    from helixframe.functions.stats import average_rank
+
+    rng = random.Random(2)
+    rows = [("hot", float(rng.randint(0, 50))) for _ in range(3000)]      # one key holds most rows, many ties
+    rows += [("small", float(v)) for v in (3, 1, 3, 2)] + [("one", 7.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = average_rank(df, ["k"], "v", "r", buckets=16).toPandas()
+    exp = pd.DataFrame(rows, columns=["k", "v"])
+    exp["r"] = exp.groupby("k")["v"].rank(method="average")
+    a = got.groupby(["k", "v"]).r.agg(["min", "max", "count"]).reset_index()
+    b = exp.groupby(["k", "v"]).r.agg(["min", "max", "count"]).reset_index()
+    pd.testing.assert_frame_equal(a.sort_values(["k", "v"]).reset_index(drop=True),
+                                  b.sort_values(["k", "v"]).reset_index(drop=True), check_dtype=False)
