@@ -26,15 +26,17 @@ def usable_reads(reads: DataFrame) -> DataFrame:
 
 
 def molecules(reads: DataFrame) -> DataFrame:
-    """``(run_id, cell_barcode, umi, gene_id)``: each molecule's gene; ties between genes drop it."""
+    """``(run_id, cell_barcode, umi, gene_id)``: each molecule's gene; ties between genes drop it.
+
+    One pass over the reads: counts per (molecule, gene), then a window over
+    each molecule's few gene rows finds the top count and whether it is shared.
+    """
     r = usable_reads(reads)
     per = r.groupBy("run_id", "cell_barcode", "umi", "gene_id").agg(F.count("*").alias("n"))
-    best = per.groupBy("run_id", "cell_barcode", "umi").agg(
-        F.max("n").alias("top"), F.max_by("gene_id", "n").alias("gene_id"))
-    tied = (per.join(best.select("run_id", "cell_barcode", "umi", "top"), ["run_id", "cell_barcode", "umi"])
-            .where(F.col("n") == F.col("top")).groupBy("run_id", "cell_barcode", "umi")
-            .agg(F.count("*").alias("k")).where(F.col("k") > 1))
-    return best.join(tied, ["run_id", "cell_barcode", "umi"], "left_anti").select(
+    mol = Window.partitionBy("run_id", "cell_barcode", "umi")
+    per = per.withColumn("top", F.max("n").over(mol))
+    per = per.withColumn("at_top", F.sum((F.col("n") == F.col("top")).cast("int")).over(mol))
+    return per.where((F.col("n") == F.col("top")) & (F.col("at_top") == 1)).select(
         "run_id", "cell_barcode", "umi", "gene_id")
 
 
