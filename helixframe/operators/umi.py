@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from helixframe.session import cut_lineage
 
 EXPECTED_CELLS = 3000
+TOP_K_BUCKETS = 64
 
 
 def usable_reads(reads: DataFrame) -> DataFrame:
@@ -48,8 +49,15 @@ def call_cells(mols: DataFrame, expected_cells: int = EXPECTED_CELLS) -> DataFra
     """
     totals = mols.groupBy("run_id", "cell_barcode").agg(F.count("*").alias("molecules"))
     k = max(1, math.ceil(0.01 * expected_cells))
-    w = Window.partitionBy("run_id").orderBy(F.col("molecules").desc(), F.col("cell_barcode"))
-    top = totals.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
+    # The k-th largest total, without sorting a run's barcodes in one task: the top k of each
+    # hash bucket hold the run's top k, so the second ranking sees at most buckets · k rows.
+    order = [F.col("molecules").desc(), F.col("cell_barcode")]
+    bucket = F.pmod(F.xxhash64("cell_barcode"), F.lit(TOP_K_BUCKETS))
+    first = (totals.withColumn("b", bucket)
+             .withColumn("pos", F.row_number().over(Window.partitionBy("run_id", "b").orderBy(*order)))
+             .where(F.col("pos") <= k).drop("pos", "b"))
+    top = first.withColumn("pos", F.row_number().over(Window.partitionBy("run_id").orderBy(*order))).where(
+        F.col("pos") <= k)
     m = top.groupBy("run_id").agg(F.min("molecules").alias("m"))
     j = totals.join(m, "run_id")
     return j.select("run_id", "cell_barcode", "molecules", (F.col("molecules") >= F.col("m") / 10.0).alias("is_cell"))

@@ -239,3 +239,21 @@ def test_average_rank_matches_pandas_with_a_hot_group(spark):
     b = exp.groupby(["k", "v"]).r.agg(["min", "max", "count"]).reset_index()
     pd.testing.assert_frame_equal(a.sort_values(["k", "v"]).reset_index(drop=True),
                                   b.sort_values(["k", "v"]).reset_index(drop=True), check_dtype=False)
+
+
+def test_call_cells_knee_matches_brute_force(spark):
+    rng = random.Random(9)
+    mols = []
+    for run in (1, 2):
+        for b in range(400):
+            size = rng.choice([1, 1, 1, 2, 3, 40, 60, 60, 90])      # mostly near-empty droplets, tied totals
+            mols += [(run, f"B{b:04d}", f"U{j}", "G1") for j in range(size)]
+    df = spark.createDataFrame(mols, "run_id long, cell_barcode string, umi string, gene_id string")
+    got = {(r.run_id, r.cell_barcode): r.is_cell for r in umi.call_cells(df, expected_cells=1000).collect()}
+    tot = pd.DataFrame(mols, columns=["run_id", "cell_barcode", "umi", "gene_id"]).groupby(
+        ["run_id", "cell_barcode"]).size()
+    for run in (1, 2):
+        t = tot.loc[run].sort_values(ascending=False)
+        m = t.iloc[min(10, len(t)) - 1]
+        for bc, n in t.items():
+            assert got[(run, bc)] == (n >= m / 10.0)
