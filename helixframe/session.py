@@ -32,8 +32,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's checkpoint folder, naming a local one only when unset.
 
-    On a cluster ``spark.checkpoint.dir`` points at shared storage and is used
-    as given.  A session without it (a laptop, a test) gets a fresh folder.
+    ``spark.checkpoint.dir`` points at shared storage and is used as given.  A
+    local session without it (a laptop, a test) gets a fresh folder; on a
+    cluster, where executors could not see that folder, this is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -41,6 +42,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="helixframe-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
