@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +44,33 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = (passes.pop().join(above, "parent", "left")
                   .select("node", F.coalesce("component", "parent").alias("component")))
     return cut_lineage(labels)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """At most ``rows`` labelled documents, drawn by a hash of their id, with the label as ``y``."""
+    known = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+             .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.col(label).cast("int")).alias("y")))
+    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    # The broadcast holds two numbers for each of at most ``rows`` documents.
+    return docs.join(F.broadcast(cut_lineage(drawn)), "doc_id")
+
+
+def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, ridge: float = 1.0) -> np.ndarray:
+    """Weights of a logistic regression by Newton's method, the intercept last; ``ridge`` shrinks the others."""
+    x = np.column_stack([x, np.ones(len(x))])
+    weight = np.ones(len(x)) if weight is None else weight
+    shrink = np.full(x.shape[1], ridge)
+    shrink[-1] = 1e-3
+    w = np.zeros(x.shape[1])
+    for _ in range(30):
+        p = probability(x @ w)
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + np.diag(shrink),
+                               x.T @ (weight * (p - y)) + shrink * w)
+        w -= step
+        if np.abs(step).max() < 1e-6:
+            break
+    return w
+
+
+def probability(z: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(z, -30, 30)))

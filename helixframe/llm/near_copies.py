@@ -17,9 +17,11 @@ from helixframe.session import cut_lineage
 #: all 32 bands once in 26,000 times.
 BINS, ROWS = 256, 8
 BANDS = BINS // ROWS
-#: The sketch holds one bit per bin; below this estimate (over four standard deviations under 0.85) a pair is not
+#: The sketch holds one bit per bin; below this estimate (four standard deviations under 0.85) a pair is not
 #: confirmed on its full sets.  Sets of fewer than ``SKETCHED`` shingles are always confirmed.
-LEAST_ESTIMATE, SKETCHED = 0.68, 100
+LEAST_ESTIMATE, SKETCHED = 0.72, 50
+#: Orders in which buckets choose their centres, so that a large group of copies gets several.
+CENTRES = 8
 REMEMBERED = 500_000
 
 _U = np.uint64
@@ -132,14 +134,25 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
             .mapInArrow(scan, "doc_id long, shingles array<long>"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets reach the similarity."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
-    shared = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(left, "a").join(right, "b")
-            .select("a", "b", shared.alias("i"), (F.size("sa") + F.size("sb") - shared).alias("u"))
-            .where(F.lit(100) * F.col("i") >= F.lit(percent) * F.col("u")).select("a", "b"))
+def _likely(docs: DataFrame, found: DataFrame, bits: int = 1 << 26) -> DataFrame:
+    """The documents whose hashed id is marked in a bitmap of the ``found`` ids, so that few texts are shuffled.
+
+    The bitmap is broadcast and takes ``bits`` / 8 bytes at most, whatever the
+    number of ids; a full one would let every document through.
+    """
+    at = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(bits))
+    page, place = F.floor(at / 32768).alias("_page"), at % 32768
+    marks = found.groupBy(page).agg(F.bitmap_construct_agg(place).alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) > 0
+    return (docs.withColumn("_page", page).join(F.broadcast(marks), "_page").where(marked)
+            .select("doc_id", "text"))
+
+
+def _similar(a: str, b: str, percent: int):
+    """Whether two full sets reach the similarity."""
+    shared = F.size(F.array_intersect(a, b))
+    return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
 
 
 def _alike(a: str, b: str):
@@ -174,20 +187,23 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     nodes = (rows.join(heads.select(F.col("head").alias("doc_id"), *key), ["doc_id", *key], "left_semi")
              .dropDuplicates(["doc_id"]))
     entries = nodes.select(F.explode("bands").alias("band"), F.col("doc_id").alias("node"))
-    buckets = cut_lineage(entries.groupBy("band").agg(F.min("node").alias("centre"), F.count("*").alias("members"))
-                          .where("members > 1").select("band", "centre"))
+    turn = F.xxhash64("node", F.pmod("band", F.lit(CENTRES)))
+    buckets = cut_lineage(entries.groupBy("band").agg(F.min(F.struct(turn, "node")).alias("least"),
+                                                      F.count("*").alias("members"))
+                          .where("members > 1").select("band", F.col("least.node").alias("centre")))
     facts = nodes.select(F.col("doc_id").alias("node"), F.struct(F.col("n_shingles").alias("n"), "sketch").alias("f"))
     members = cut_lineage(entries.join(buckets, "band").join(facts, "node").select("band", "centre", "node", "f"))
 
     hub = members.where("node = centre").select("node", "f").dropDuplicates(["node"])
     stars = (members.where("node <> centre").select("centre", "node", "f").dropDuplicates(["centre", "node"])
              .join(hub.select(F.col("node").alias("centre"), F.col("f").alias("g")), "centre")
-             .where(_alike("f", "g")).select(F.col("centre").alias("a"), F.col("node").alias("b")))
-    stars = cut_lineage(stars)
-    found = members.select("node").distinct()
-    sets = cut_lineage(shingle_sets(docs.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
-                                    .dropDuplicates(["doc_id"])))
-    links = cut_lineage(_confirmed(stars, sets, percent))
+             .where(_alike("f", "g")).select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")))
+    stars = cut_lineage(stars.distinct())
+    found = cut_lineage(members.select(F.col("node").alias("doc_id")).distinct())
+    sets = cut_lineage(shingle_sets(_likely(docs, found).join(found, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
+    links = cut_lineage(stars.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa")), "a")
+                        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb")), "b")
+                        .where(_similar("sa", "sb", percent)).select("a", "b"))
     parts = connected_components(links)
 
     # What is still apart from its bucket's centre meets the bucket's other members.
@@ -195,12 +211,18 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
               .join(parts.select(F.col("node").alias("centre"), F.col("component").alias("main")), "centre", "left")
               .withColumn("main", F.coalesce("main", "centre")))
     placed = cut_lineage(placed.select("band", "node", "f", "part", (F.col("part") == F.col("main")).alias("inside")))
-    a, b = placed.where("not inside").alias("x"), placed.where("node is not null").alias("y")
-    rest = (a.join(b, (F.col("x.band") == F.col("y.band")) & (F.col("x.part") != F.col("y.part"))
-                   & (F.col("y.inside") | (F.col("x.node") < F.col("y.node"))) & _alike("x.f", "y.f"))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-            .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    links = links.union(cut_lineage(_confirmed(rest, sets, percent)))
+    apart = placed.where("not inside").select("band").distinct()
+    whole = cut_lineage(placed.join(apart, "band", "left_semi")
+                        .join(sets.join(nodes.select("doc_id", "bands"), "doc_id")
+                              .withColumnRenamed("doc_id", "node"), "node"))
+    # A pair that shares several buckets is confirmed in one of them.
+    once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")
+    x, y = whole.where("not inside").alias("x"), whole.alias("y")
+    rest = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.part") != F.col("y.part"))
+                   & (F.col("y.inside") | (F.col("x.node") < F.col("y.node"))) & _alike("x.f", "y.f")
+                   & once & _similar("x.shingles", "y.shingles", percent))
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+    links = links.union(cut_lineage(rest))
     parts = connected_components(links).select(F.col("node").alias("head"), "component")
 
     named = heads.join(parts, "head", "left").select(*key, F.coalesce("component", "head").alias("component"))

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helixframe.llm import mixing, near_copies, packing, sharding
+from helixframe.llm import (licences, mixing, near_copies, packing, quality, sharding, toxicity, vector_links,
+                            vector_search)
 from helixframe.sources.tables import read_table
 
 #: The tokenizer file of packed sequences, in the folder that TOKENIZER_DIR names.
@@ -36,3 +37,29 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the sources of all documents to their target weights."""
     mixed = mixing.mix(read_table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Link near-copies among all embeddings of one label and keep one of each group."""
+    return vector_links.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return vector_search.nearest(read_table(spark, folder, "embeddings"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity."""
+    return toxicity.toxic_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the quality of every document."""
+    return quality.quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def page_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence of every web page, its own or inherited from its site's directories."""
+    files = licences.page_files(read_table(spark, folder, "pages"))
+    return licences.licences(files).withColumnRenamed("id", "page_id")
