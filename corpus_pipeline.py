@@ -8,15 +8,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helixframe.llm import mixing, near_copies, packing, queries
+from helixframe.llm import mixing, near_copies, packing, quality, queries, toxicity
 from helixframe.session import cut_lineage
 from helixframe.sources.tables import read_table
 
 
+def keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is in ``kept``, and those without an id."""
+    named = docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    return named.union(docs.where("doc_id is null"))
+
+
+def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that the quality classifier rejects go."""
+    judged = quality.quality(docs, read_table(spark, folder, "labels"))
+    return keep(docs, judged.where("kept"))
+
+
+def drop_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that the toxicity grammar rejects go."""
+    scored = toxicity.toxic_documents(docs, read_table(spark, folder, "labels"))
+    return keep(docs, scored.where("predicted = 0"))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-copies stays."""
-    kept = near_copies.near_copies(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return keep(docs, near_copies.near_copies(docs).where("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,6 +47,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 STAGES = [
+    ("quality", drop_poor_documents),
+    ("toxicity", drop_toxic_documents),
     ("near-copies", drop_near_copies),
     ("mixing", mix_sources),
     ("packing", pack_sequences),
