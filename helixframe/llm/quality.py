@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helixframe.llm.common import fit_logistic, labelled_sample, probability
+from helixframe.llm.common import chosen_rows, fit_logistic, labelled_sample, probability
 from helixframe.session import cut_lineage
 
 # Bytes counted one by one in the content view, and classes of bytes.
@@ -141,3 +141,9 @@ def quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, least
                                              names=["doc_id", "quality", "kept"])
 
     return _columns(docs).mapInArrow(scan, "doc_id long, quality double, kept boolean")
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, least: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, whose quality is at least ``least``."""
+    views = fit(docs, labels, sample_rows)
+    return docs if views is None else chosen_rows(docs, lambda: lambda batch: views.score(*_views(batch)) >= least)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helixframe.llm.common import fit_logistic, labelled_sample, probability
+from helixframe.llm.common import chosen_rows, fit_logistic, labelled_sample, probability
 from helixframe.session import cut_lineage
 
 # Word classes of the grammar in English, German, French and Spanish.  Insults are learnt from labels as well.
@@ -146,16 +146,24 @@ def _featured(grammar: Grammar):
     return scan
 
 
-def score(docs: DataFrame, grammar: Grammar) -> DataFrame:
-    """``doc_id, score, predicted`` for every row; empty and null texts get the score of a text without a match."""
+def judged(grammar: Grammar):
+    """The toxicity of each text of a batch, from 0 to 1."""
     # Without labels of both kinds any matched clause counts as toxic.
     clause = grammar.clause if grammar.clause is not None else np.array([0.0] * 9 + [4.0, 0.0, 0.0, -2.0])
+    lexicon = Lexicon(grammar.weights)
+
+    def judge(batch: pa.RecordBatch) -> np.ndarray:
+        x = np.array([clause_features(t.as_py() or "", lexicon) for t in batch["text"]]).reshape(-1, FEATURES)
+        return probability(x @ clause[:-1] + clause[-1])
+    return judge
 
+
+def score(docs: DataFrame, grammar: Grammar) -> DataFrame:
+    """``doc_id, score, predicted`` for every row; empty and null texts get the score of a text without a match."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(grammar.weights)
+        judge = judged(grammar)
         for batch in batches:
-            x = np.array([clause_features(t.as_py() or "", lexicon) for t in batch["text"]]).reshape(-1, FEATURES)
-            p = probability(x @ clause[:-1] + clause[-1])
+            p = judge(batch)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(p), pa.array((p >= 0.5).astype(np.int32))],
                                              names=["doc_id", "score", "predicted"])
 
@@ -172,3 +180,14 @@ def toxic_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_00
     """``doc_id, held_out, score, predicted`` for every document, learnt from the labels of those not held out."""
     grammar = fit(docs, labels.where(~held_out()), sample_rows)
     return score(docs, grammar).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def clean_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> DataFrame:
+    """The documents, with all their columns, that the grammar does not find toxic."""
+    grammar = fit(docs, labels.where(~held_out()), sample_rows)
+
+    def judge():
+        toxicity = judged(grammar)
+        return lambda batch: toxicity(batch) < 0.5
+
+    return chosen_rows(docs, judge)
