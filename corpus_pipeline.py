@@ -13,27 +13,20 @@ from helixframe.session import cut_lineage
 from helixframe.sources.tables import read_table
 
 
-def keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept``, and those without an id."""
-    named = docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
-    return named.union(docs.where("doc_id is null"))
-
-
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier rejects go."""
-    judged = quality.quality(docs, read_table(spark, folder, "labels"))
-    return keep(docs, judged.where("kept"))
+    return quality.good_documents(docs, read_table(spark, folder, "labels"))
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity grammar rejects go."""
-    scored = toxicity.toxic_documents(docs, read_table(spark, folder, "labels"))
-    return keep(docs, scored.where("predicted = 0"))
+    return toxicity.clean_documents(docs, read_table(spark, folder, "labels"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-copies stays."""
-    return keep(docs, near_copies.near_copies(docs).where("kept"))
+    dropped = near_copies.near_copies(docs).where("not kept").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
