@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from helixframe.llm.common import word_count
+from helixframe.llm.common import WORD, word_count
 from helixframe.session import cut_lineage
 
 
@@ -82,7 +82,7 @@ def mix(docs: DataFrame, weights: dict | None = None, block: int = 64, shards: i
     order = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("_size"))
     rows = docs.withColumn("_size", word_count("text")).withColumn("_order", order)
     facts = cut_lineage(rows.select("source", "_order", "_size"))
-    buckets = max(1, facts.count() // 50_000)
+    buckets = max(1, facts.count() // 5_000)
     # The upper bits of the order name its bucket: a source of any size is laid out by many tasks.
     bucket = F.floor((F.col("_order").cast("double") / 2.0 ** 64 + 0.5) * buckets)
     per_bucket = facts.groupBy("source", bucket.alias("_bucket")).agg(F.sum("_size").alias("_sum"))
@@ -116,22 +116,15 @@ def mix(docs: DataFrame, weights: dict | None = None, block: int = 64, shards: i
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself, with the columns of ``docs``: a row for each time a document is taken.
 
-    A document taken in part keeps its first words, with the white space between them.
+    A document taken in part keeps its first words and the white space between them.
     """
-    plan = mix(docs.select(F.struct("*").alias("_row"), "doc_id", "text", "source"), **options)
-    rest = F.when(F.col("size") > 0, F.col("taken") % F.col("size")).otherwise(0)
-
-    @F.pandas_udf("string")
-    def first_words(text: pd.Series, n: pd.Series) -> pd.Series:
-        # Splitting n times leaves what follows the first n words as the last part.
-        def cut(t: str, k: int) -> str:
-            data = t.encode()
-            after = data.split(None, k)[k:]
-            return data[:len(data) - len(after[0])].rstrip().decode() if after else t
-        return pd.Series([cut(t, k) for t, k in zip(text, n)], dtype=object)
-
-    whole = (plan.where("taken >= size and size > 0")
-             .select(F.explode(F.array_repeat("_row", F.floor(F.col("taken") / F.col("size")).cast("int"))).alias("r"))
-             .select("r.*"))
-    part = plan.where(rest > 0).select(F.col("_row").withField("text", first_words("text", rest)).alias("r")).select("r.*")
-    return whole.union(part)
+    plan = mix(docs.select(F.struct("*").alias("_row"), "doc_id", "text", "source"), **options).where("taken > 0")
+    whole, rest = F.floor(F.col("taken") / F.col("size")), F.col("taken") % F.col("size")
+    taken = plan.select("_row", whole.alias("_whole"), rest.alias("_rest"),
+                        F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))).alias("_time"))
+    # Each part is a word with the white space after it; white space before the first word is a part as well.
+    parts = F.split("_row.text", rf"(?<=[\x20\x09-\x0D])(?={WORD[:-1]})")
+    n = F.col("_rest") + F.col("_row.text").rlike(r"^[\x20\x09-\x0D]").cast("int")
+    text = F.when(F.col("_time") > F.col("_whole"), F.array_join(F.slice(parts, F.lit(1), n.cast("int")), "")) \
+        .otherwise(F.col("_row.text"))
+    return taken.select(F.col("_row").withField("text", text).alias("r")).select("r.*")

@@ -80,7 +80,7 @@ def shard_groups(groups: DataFrame, shards: int = 24, fan_in: int = 20_000) -> D
     return placed.select("id", "shard")
 
 
-def numbered(rows: DataFrame, group: str, order: str, as_name: str, bucket_rows: int = 100_000) -> DataFrame:
+def numbered(rows: DataFrame, group: str, order: str, as_name: str, bucket_rows: int = 10_000) -> DataFrame:
     """Number the rows of each ``group`` from 0 without a gap; a group of any size is split over many tasks."""
     buckets = max(1, rows.count() // bucket_rows)
     rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(order), F.lit(buckets)))
