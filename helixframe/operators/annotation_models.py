@@ -33,12 +33,13 @@ def score_cells(norm: DataFrame, weights: DataFrame, biases: DataFrame) -> DataF
             .groupBy("dataset_id", "observation_id", "model", "class")
             .agg(F.sum(F.col("value") * F.col("weight")).alias("dot")))
     cells = norm.select("dataset_id", "observation_id").distinct()
-    # A cell is scored against the classes it shares a gene with; pairing every
-    # cell with every class would only add bias-only scores.
-    scored = part.join(F.broadcast(biases), ["model", "class"]).select(
-        "dataset_id", "observation_id", "model", "class", (F.col("dot") + F.col("bias")).alias("score"))
-    best = scored.groupBy("dataset_id", "observation_id", "model").agg(
-        F.max_by(F.struct("class", "score"), F.struct("score", F.col("class"))).alias("b"))
+    # A class that shares no gene with a cell scores its bias alone.  A model has a few dozen classes.
+    dots = part.groupBy("dataset_id", "observation_id", "model").agg(
+        F.map_from_entries(F.collect_list(F.struct("class", "dot"))).alias("dots"))
+    classes = biases.groupBy("model").agg(F.collect_list(F.struct("class", "bias")).alias("classes"))
+    scores = F.transform("classes", lambda c: F.struct(
+        (c["bias"] + F.coalesce(F.try_element_at("dots", c["class"]), F.lit(0.0))).alias("score"), c["class"].alias("class")))
+    best = dots.join(F.broadcast(classes), "model").withColumn("b", F.array_max(scores))
     out = best.select("dataset_id", "observation_id", "model", F.col("b.class").alias("predicted"),
                       F.col("b.score").alias("score"))
     return cells.join(out, ["dataset_id", "observation_id"], "left")

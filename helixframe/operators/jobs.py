@@ -9,6 +9,8 @@ map-side combined aggregation), never with a global sort.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,7 +97,7 @@ def dependency_check(events: DataFrame) -> DataFrame:
     return e.select("job_id", "after_id", "after_state", _verdict("after_state").alias("verdict"))
 
 
-def stuck_jobs(events: DataFrame, max_rounds: int = 10_000, checkpoint_every: int = 4) -> DataFrame:
+def stuck_jobs(events: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """``(job_id, root, depth)`` of pending jobs that can never run.
 
     A job is blocked when a predecessor failed or has no events, or is itself
@@ -109,7 +111,7 @@ def stuck_jobs(events: DataFrame, max_rounds: int = 10_000, checkpoint_every: in
     labels = (bad.groupBy("job_id")
               .agg(F.min("after_id").alias("root"), F.lit(1).alias("depth")))
     labels = cut_lineage(labels)
-    for i in range(max_rounds):
+    for i in count():
         via = (edges.join(labels.withColumnRenamed("job_id", "after_id"), "after_id")
                .select("job_id", "root", (F.col("depth") + 1).alias("depth")))
         nxt = (labels.unionByName(via).groupBy("job_id")

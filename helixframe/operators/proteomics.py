@@ -101,6 +101,8 @@ def run_normalize(precursors: DataFrame) -> DataFrame:
 def match_between_runs(precursors: DataFrame, ppm: float = 10.0) -> DataFrame:
     """``(a_run, a_precursor, b_run, b_precursor)``: same charge, m/z within ``ppm`` of a's m/z, a_run < b_run.
 
+    A precursor seen at several m/z values in a run is matched once for each.
+
     Range join as an equi join: m/z is bucketed on a log scale whose width
     exceeds the tolerance, one side is exploded to its neighbouring buckets,
     and the exact tolerance is applied after the join.
@@ -116,7 +118,7 @@ def match_between_runs(precursors: DataFrame, ppm: float = 10.0) -> DataFrame:
                  F.col("precursor_mz").alias("mz_b"), "bucket")
     j = a.join(b, ["charge", "bucket"]).where(
         (F.col("a_run") < F.col("b_run")) & (F.abs(F.col("mz_a") - F.col("mz_b")) <= tol * F.col("mz_a")))
-    return j.select("a_run", "a_precursor", "b_run", "b_precursor").distinct()
+    return j.select("a_run", "a_precursor", "b_run", "b_precursor")
 
 
 def dia_protein_quant(precursors: DataFrame, precursor_q: float = 0.01, protein_q: float = 0.01,
@@ -239,7 +241,7 @@ FROM f JOIN m USING (run_id, file_name) JOIN g USING (run_id)
 MATCH_BETWEEN_RUNS_SQL = """
 WITH d AS (SELECT DISTINCT run_id, precursor_id, charge, precursor_mz FROM precursors
            WHERE q_value <= 0.01 AND pg_q_value <= 0.01 AND NOT is_decoy)
-SELECT DISTINCT a.run_id AS a_run, a.precursor_id AS a_precursor, b.run_id AS b_run, b.precursor_id AS b_precursor
+SELECT a.run_id AS a_run, a.precursor_id AS a_precursor, b.run_id AS b_run, b.precursor_id AS b_precursor
 FROM d a JOIN d b ON a.charge = b.charge AND a.run_id < b.run_id
  AND abs(a.precursor_mz - b.precursor_mz) <= 10e-6 * a.precursor_mz
 """

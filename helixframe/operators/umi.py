@@ -76,14 +76,14 @@ def write_counts(counts: DataFrame, path: str) -> None:
     counts.write.mode("overwrite").partitionBy("run_id").parquet(path)
 
 
-def one_mismatch_pairs(nodes: DataFrame, keys: list[str], seq: str, length: int) -> DataFrame:
+def one_mismatch_pairs(nodes: DataFrame, keys: list[str], seq: str) -> DataFrame:
     """Pairs of distinct sequences within ``keys`` that differ at exactly one position.
 
     Each sequence is emitted once per position with that position masked; two
     sequences sharing a masked key differ exactly there.  A masked key holds at
     most one sequence per base, so no group is ever large.
     """
-    masked = nodes.select(*keys, seq, F.explode(F.sequence(F.lit(1), F.lit(length))).alias("i"))
+    masked = nodes.where(F.length(seq) > 0).select(*keys, seq, F.explode(F.sequence(F.lit(1), F.length(seq))).alias("i"))
     masked = masked.withColumn("mk", F.concat(F.expr(f"substr({seq}, 1, i - 1)"), F.lit("*"),
                                               F.expr(f"substr({seq}, i + 1)")))
     a = masked.select(*keys, "i", "mk", F.col(seq).alias("a"))
@@ -116,7 +116,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, keys: list[str], no
     return labels.withColumnRenamed("src", node)
 
 
-def umi_count_directional(reads: DataFrame, umi_length: int = 12) -> DataFrame:
+def umi_count_directional(reads: DataFrame) -> DataFrame:
     """``(run_id, cell_barcode, gene_id, count)``: molecules after directional UMI merging.
 
     Edge a→b when a and b differ at one base and n(a) ≥ 2·n(b) − 1; the count
@@ -125,7 +125,7 @@ def umi_count_directional(reads: DataFrame, umi_length: int = 12) -> DataFrame:
     keys = ["run_id", "cell_barcode", "gene_id"]
     r = usable_reads(reads)
     nodes = r.groupBy(*keys, "umi").agg(F.count("*").alias("n")).cache()
-    pairs = one_mismatch_pairs(nodes.select(*keys, "umi"), keys, "umi", umi_length)
+    pairs = one_mismatch_pairs(nodes.select(*keys, "umi"), keys, "umi")
     na = nodes.select(*keys, F.col("umi").alias("a"), F.col("n").alias("na"))
     nb = nodes.select(*keys, F.col("umi").alias("b"), F.col("n").alias("nb"))
     e = pairs.join(na, [*keys, "a"]).join(nb, [*keys, "b"])

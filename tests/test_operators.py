@@ -75,7 +75,7 @@ def test_directional_umi_merging(spark):
     rows.append((1, "r6", "ACGTACGTACGTACGT", "CCCC", "G1", 255))
     reads = spark.createDataFrame(rows, "run_id long, read_name string, cell_barcode string, umi string, "
                                         "gene_id string, mapq int")
-    got = {(r.gene_id, r["count"]) for r in umi.umi_count_directional(reads, umi_length=4).collect()}
+    got = {(r.gene_id, r["count"]) for r in umi.umi_count_directional(reads).collect()}
     assert got == {("G1", 2), ("G2", 2)}
 
 
