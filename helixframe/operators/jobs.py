@@ -56,6 +56,30 @@ def job_record_fields(events: DataFrame) -> DataFrame:
     return kv.groupBy("event_id", "key").agg(F.min_by("value", "pos").alias("value"))
 
 
+def job_facts(events: DataFrame) -> DataFrame:
+    """Owner, name, state and work directory of every plain job, from its live record where that has them.
+
+    The live record is that of the latest event.  Owner and state fall back to that event's own columns, name and
+    work directory to the newest record that names them.  Array tasks and job ranges are left out.
+    """
+    key = F.struct("ts", "event_id")
+    owner = F.substring_index(record_token("record", "UserId"), "(", 1)
+    rows = events.where(F.col("job_id").rlike("^[0-9]+$")).select(
+        "job_id", key.alias("at"), "user_name", "state_text", owner.alias("owner"),
+        *[record_token("record", k).alias(k) for k in ("JobState", "JobName", "WorkDir")])
+
+    def newest(name: str) -> F.Column:
+        return F.max(F.when(F.col(name) != "", F.struct("at", name)))[name]
+
+    facts = rows.groupBy("job_id").agg(
+        F.max_by(F.struct("owner", "user_name", "JobState", "state_text"), "at").alias("e"),
+        newest("JobName").alias("job_name"), newest("WorkDir").alias("work_dir"))
+    empty = F.lit("")
+    return (facts.select("job_id", F.coalesce(F.nullif("e.owner", empty), "e.user_name").alias("owner"), "job_name",
+                         F.coalesce(F.nullif("e.JobState", empty), "e.state_text").alias("raw_state"), "work_dir")
+            .select("job_id", "owner", "job_name", "raw_state", state_norm("raw_state").alias("state"), "work_dir"))
+
+
 def queue_usage(events: DataFrame) -> DataFrame:
     """``(user_name, queued, level)``: queued jobs per user against the cap."""
     cur = current_events(events.select("job_id", "ts", "event_id", "state_text", "user_name"))
@@ -269,3 +293,19 @@ kv AS (SELECT event_id, pos, split_part(tok, '=', 1) AS key, substr(tok, strpos(
        FROM t WHERE contains(tok, '='))
 SELECT event_id, key, arg_min(value, pos) AS value FROM kv GROUP BY event_id, key
 """
+
+JOB_FACTS_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) *, nullif(regexp_extract(record, '(?:^|\\s)UserId=([^\\s(]*)', 1), '') AS o,
+             nullif(regexp_extract(record, '(?:^|\\s)JobState=(\\S*)', 1), '') AS s,
+             nullif(regexp_extract(record, '(?:^|\\s)JobName=(\\S*)', 1), '') AS n,
+             nullif(regexp_extract(record, '(?:^|\\s)WorkDir=(\\S*)', 1), '') AS w
+           FROM job_events WHERE regexp_full_match(job_id, '[0-9]+')),
+l AS (SELECT job_id, first(coalesce(o, user_name) ORDER BY ts DESC, event_id DESC) AS owner,
+             first(n ORDER BY ts DESC, event_id DESC) FILTER (n IS NOT NULL) AS job_name,
+             first(coalesce(s, state_text) ORDER BY ts DESC, event_id DESC) AS raw_state,
+             first(w ORDER BY ts DESC, event_id DESC) FILTER (w IS NOT NULL) AS work_dir FROM e GROUP BY job_id),
+u AS (SELECT *, upper(split_part(regexp_extract(raw_state, '\\S+'), '+', 1)) AS word FROM l)
+SELECT job_id, owner, job_name, raw_state, CASE WHEN word = 'PENDING' THEN 'pending' WHEN word = 'RUNNING' THEN 'running'
+       WHEN word = 'COMPLETED' THEN 'complete' WHEN word IN ('FAILED', 'CANCELLED', 'TIMEOUT', 'OUT_OF_MEMORY') THEN 'fail'
+       WHEN word = 'NODE_FAIL' THEN 'node_fail' WHEN word = '' THEN 'unknown' ELSE lower(word) END AS state, work_dir FROM u
+"""

@@ -138,3 +138,55 @@ def barcode_whitelist(reads: DataFrame, whitelist: DataFrame) -> DataFrame:
     """Reads whose cell barcode is on the barcode list (a semi join on the barcode)."""
     wl = whitelist.select("cell_barcode").distinct()
     return reads.join(wl, "cell_barcode", "left_semi")
+
+
+def barcode_fixes(barcodes: DataFrame, whitelist: DataFrame) -> DataFrame:
+    """``(cell_barcode, corrected)``: the listed barcode that each of ``barcodes`` stands for, if there is just one.
+
+    A listed barcode stands for itself, another one for the only listed barcode that differs at one position.  The
+    two are found by an equi-join on the text with that position left out, so nothing is compared pair by pair.
+    """
+    listed = whitelist.select("cell_barcode").distinct()
+    seen = barcodes.select("cell_barcode").distinct()
+    code = F.col("cell_barcode")
+
+    def blanked(rows: DataFrame, name: str) -> DataFrame:
+        at = F.explode(F.sequence(F.lit(1), F.length(code)))
+        return (rows.where(F.length(code) > 0).select(code.alias(name), at.alias("at"))
+                .select(name, "at", F.expr(f"overlay({name} PLACING '' FROM at FOR 1)").alias("rest")))
+
+    near = (blanked(seen.join(listed, "cell_barcode", "left_anti"), "cell_barcode")
+            .join(blanked(listed, "corrected"), ["at", "rest"]).groupBy("cell_barcode")
+            .agg(F.count("*").alias("n"), F.first("corrected").alias("corrected")).where("n = 1"))
+    return (seen.join(listed, "cell_barcode", "left_semi").select("cell_barcode", code.alias("corrected"))
+            .union(near.select("cell_barcode", "corrected")))
+
+
+def correct_barcodes(reads: DataFrame, whitelist: DataFrame) -> DataFrame:
+    """The distinct reads with a listed barcode, given or ``corrected``; the others are dropped."""
+    return reads.distinct().join(barcode_fixes(reads, whitelist), "cell_barcode")
+
+
+def write_corrected_reads(reads: DataFrame, whitelist: DataFrame, path: str) -> DataFrame:
+    """Write the corrected reads by run under ``path`` and count them from there.
+
+    Returns ``(run_id, cell_barcode, exact, corrected)``: reads that had a barcode already and reads moved to it.
+    """
+    kept = correct_barcodes(reads, whitelist).withColumnsRenamed({"cell_barcode": "read_barcode", "corrected": "cell_barcode"})
+    kept.hint("rebalance", F.col("run_id")).write.partitionBy("run_id").parquet(path)
+    same = F.col("read_barcode") == F.col("cell_barcode")
+    return (reads.sparkSession.read.schema(kept.schema).parquet(path).groupBy("run_id", "cell_barcode")
+            .agg(F.count_if(same).alias("exact"), F.count_if(~same).alias("corrected")))
+
+
+# Reference SQL (DuckDB, tables as views); barcodes are compared pair by pair.
+BARCODE_CORRECTION_SQL = """
+WITH listed AS (SELECT DISTINCT source AS b FROM reference_entries WHERE kind = 'barcode'),
+reads AS (SELECT run_id, cell_barcode AS c, count(*) AS n FROM (SELECT DISTINCT * FROM umi_reads) GROUP BY ALL),
+other AS (SELECT DISTINCT c FROM reads WHERE c NOT IN (SELECT b FROM listed)),
+fix AS (SELECT c, min(b) AS b FROM other JOIN listed ON length(b) = length(c) AND hamming(b, c) = 1
+        GROUP BY c HAVING count(*) = 1)
+SELECT run_id, coalesce(fix.b, c) AS cell_barcode, coalesce(sum(n) FILTER (fix.b IS NULL), 0) AS exact,
+       coalesce(sum(n) FILTER (fix.b IS NOT NULL), 0) AS corrected
+FROM reads LEFT JOIN fix USING (c) WHERE fix.b IS NOT NULL OR c IN (SELECT b FROM listed) GROUP BY ALL
+"""
