@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from helixframe.llm.common import connected_components
 from helixframe.session import cut_lineage
 
-#: Bins of the one permutation, split into bands of ``ROWS`` bins.  Two sets of similarity 0.85 miss each other in
-#: all 32 bands once in 26,000 times.
-BINS, ROWS = 256, 8
-BANDS = BINS // ROWS
-#: The sketch holds one bit per bin; below this estimate (four standard deviations under 0.85) a pair is not
-#: confirmed on its full sets.  Sets of fewer than ``SKETCHED`` shingles are always confirmed.
-LEAST_ESTIMATE, SKETCHED = 0.72, 50
+#: Bins of the one permutation, split into bands.
+BINS = 256
+#: Two sets of just the similarity asked for miss each other in all bands at most this often.
+MISSED = 1 / 100_000
+#: The sketch holds one bit per bin.  A pair is confirmed on its full sets unless its sketches differ by this many
+#: standard deviations more than those of two sets of just the similarity asked for.  Sets of fewer than ``SKETCHED``
+#: shingles are always confirmed.
+MARGIN, SKETCHED = 6, 50
 #: Orders in which buckets choose their centres, so that a large group of copies gets several.
 CENTRES = 8
 REMEMBERED = 500_000
@@ -55,10 +56,15 @@ def shingles(text: bytes, hashes: WordHashes, n: int = 5) -> np.ndarray:
     return np.unique(_mixed(runs))
 
 
+def band_rows(percent: int) -> int:
+    """Bins in a band: as many as ``MISSED`` allows, as longer bands bring fewer chance pairs together."""
+    return max(r for r in range(1, 17) if r == 1 or (1 - (percent / 100) ** r) ** (BINS // r) <= MISSED)
+
+
 _rng = np.random.default_rng(7)
 #: For every bin a fixed random order of bins to borrow from while it is empty, and odd factors that combine a band.
 _BORROW = _rng.integers(0, BINS, (64, BINS))
-_FACTORS = _rng.integers(0, 2 ** 62, ROWS).astype(_U) * _U(2) + _U(1)
+_FACTORS = _rng.integers(0, 2 ** 62, 16).astype(_U) * _U(2) + _U(1)
 
 
 def signature(values: np.ndarray) -> np.ndarray:
@@ -74,8 +80,8 @@ def signature(values: np.ndarray) -> np.ndarray:
         found = full[source]
         out[empty[found]] = out[source[found]]
         empty = empty[~found]
-    if len(empty):  # few full bins: draw among them directly
-        out[empty] = values[first][_BORROW[0][empty] % len(first)]
+    if len(empty):  # few full bins: each other bin takes the least hash in an order of its own
+        out[empty] = _mixed(values[:, None] ^ _mixed(empty.astype(_U) + _U(1))).min(0)
     return out
 
 
@@ -93,9 +99,10 @@ def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
     return (t.as_py() or b"" for t in batch["text"])
 
 
-def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, s1, s2`` (the set's 128-bit key), ``bands`` and the one-bit ``sketch``."""
-    salts = _mixed(np.arange(1, BANDS + 1).astype(_U))
+def signatures(docs: DataFrame, rows: int) -> DataFrame:
+    """``doc_id, n_shingles, s1, s2`` (the set's 128-bit key), ``bands`` of ``rows`` bins and the one-bit ``sketch``."""
+    n_bands = BINS // rows
+    salts = _mixed(np.arange(1, n_bands + 1).astype(_U))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -108,7 +115,8 @@ def signatures(docs: DataFrame) -> DataFrame:
                 s2.append(int(_signed(_mixed(values).sum(keepdims=True, dtype=_U))[0]))
                 if len(values):
                     bins = _mixed(signature(values))
-                    bands.append(_signed(_mixed((bins.reshape(BANDS, ROWS) * _FACTORS).sum(1, dtype=_U) + salts)))
+                    banded = bins[:n_bands * rows].reshape(n_bands, rows) * _FACTORS[:rows]
+                    bands.append(_signed(_mixed(banded.sum(1, dtype=_U) + salts)))
                     sketches.append(np.packbits((bins & _U(1)).astype(np.uint8)).view(np.int64))
                 else:
                     bands.append(np.empty(0, np.int64))
@@ -155,16 +163,19 @@ def _similar(a: str, b: str, percent: int):
     return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
 
 
-def _alike(a: str, b: str):
+def _alike(a: str, b: str, percent: int):
     """Whether two members may reach the similarity, by set size and sketch."""
-    same = sum((F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(BINS // 64)),
-               F.lit(0))
+    differ = sum((F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(BINS // 64)),
+                 F.lit(0))
     small = F.least(f"{a}.n", f"{b}.n")
-    return ((small < SKETCHED) | (same <= int(BINS * (1 - LEAST_ESTIMATE) / 2))) & \
-        (small >= F.lit(0.8) * F.greatest(f"{a}.n", f"{b}.n"))
+    # Half of the unequal bins differ in their bit.  Empty bins only repeat others, so the full ones set the spread.
+    expected = (1 - percent / 100) / 2
+    full = BINS * (1 - F.exp(-small / BINS))
+    most = BINS * (expected + MARGIN * F.sqrt(expected * (1 - expected) / full))
+    return ((small < SKETCHED) | (differ <= most)) & (100 * small >= percent * F.greatest(f"{a}.n", f"{b}.n"))
 
 
-def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
+def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text)``.
 
     Documents whose sets of 5-word shingles have a similarity of at least
@@ -181,7 +192,7 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     Rows that share an id count as one document; a row without an id is kept,
     with a null component.
     """
-    rows = cut_lineage(signatures(docs))
+    rows = cut_lineage(signatures(docs, band_rows(percent)))
     key = ["n_shingles", "s1", "s2"]
     heads = cut_lineage(rows.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("head")))
     nodes = (rows.join(heads.select(F.col("head").alias("doc_id"), *key), ["doc_id", *key], "left_semi")
@@ -197,7 +208,7 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     hub = members.where("node = centre").select("node", "f").dropDuplicates(["node"])
     stars = (members.where("node <> centre").select("centre", "node", "f").dropDuplicates(["centre", "node"])
              .join(hub.select(F.col("node").alias("centre"), F.col("f").alias("g")), "centre")
-             .where(_alike("f", "g")).select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")))
+             .where(_alike("f", "g", percent)).select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")))
     stars = cut_lineage(stars.distinct())
     found = cut_lineage(members.select(F.col("node").alias("doc_id")).distinct())
     sets = cut_lineage(shingle_sets(_likely(docs, found).join(found, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
@@ -219,7 +230,7 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")
     x, y = whole.where("not inside").alias("x"), whole.alias("y")
     rest = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.part") != F.col("y.part"))
-                   & (F.col("y.inside") | (F.col("x.node") < F.col("y.node"))) & _alike("x.f", "y.f")
+                   & (F.col("y.inside") | (F.col("x.node") < F.col("y.node"))) & _alike("x.f", "y.f", percent)
                    & once & _similar("x.shingles", "y.shingles", percent))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
     links = links.union(cut_lineage(rest))

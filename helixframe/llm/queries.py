@@ -30,7 +30,7 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Find near-copies among all documents and keep one of each group."""
-    return near_copies.near_copies(read_table(spark, folder, "documents"))
+    return near_copies.near_copies(read_table(spark, folder, "documents"), percent=85)
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

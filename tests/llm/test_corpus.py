@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import Row
 
+import corpus_pipeline
 from helixframe.llm import (chat_threads, licences, mixing, near_copies, packing, quality, sharding, toxicity,
                             vector_links, vector_search)
 from helixframe.llm.common import connected_components
@@ -64,8 +65,9 @@ def test_chunks_tokenise_like_whole_texts():
         assert np.frombuffer(t.encode(text), "<u4").tolist() == t.tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def test_near_copies_equal_brute_force(docs):
-    got = near_copies.near_copies(docs).where("doc_id is not null").toPandas().drop_duplicates("doc_id").set_index("doc_id")
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_copies_equal_brute_force(docs, percent):
+    got = near_copies.near_copies(docs, percent).where("doc_id is not null").toPandas().drop_duplicates("doc_id").set_index("doc_id")
     sets = {}
     for row in docs.where("doc_id is not null").collect():
         w = (row.text or "").encode().lower().split()
@@ -75,7 +77,7 @@ def test_near_copies_equal_brute_force(docs):
         before = dict(part)
         for a in sets:
             for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     part[a] = part[b] = min(part[a], part[b])
         if part == before:
             break
@@ -83,6 +85,18 @@ def test_near_copies_equal_brute_force(docs):
     assert got.n_shingles.to_dict() == {i: len(s) for i, s in sets.items()}
 
 
+def test_every_pair_just_over_the_limit_is_found(spark):
+    """Made-up texts of made-up words: each pair shares a little over 80 percent of its shingles."""
+    rng, rows = random.Random(4), []
+    for i in range(1500):
+        words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(rng.randrange(60, 250))]
+        n = len(words) - 4  # shingles; a cut at the end leaves the share that stays
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:-(-n * 80 // 100) + 4]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert near_copies.near_copies(docs).where("kept").count() == 1500
+    assert corpus_pipeline.drop_near_copies(spark, docs, "").count() == 1500
+
+
 def test_shards_keep_equal_texts_together(docs):
     got = sharding.shard_documents(docs, 5).toPandas()
     assert len(got) == docs.count()
