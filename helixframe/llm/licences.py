@@ -25,9 +25,13 @@ TEMPLATES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("proprietary", "All rights reserved"),
 ]
 #: What a passage must mention to be compared with the templates.
-CUE = r"(?i)licen[cs]|spdx|public domain|permission is hereby|copyright"
+CUE = r"(?i)licen[cs]|spdx|public domain|permission is hereby|copyright|rights\s+reserved"
+#: Passages that leave the terms to the directory: they name its licence file, or only an owner and a year.
+POINTER = r"(?i)\b(licen[cs]e|copying)(\.\w+)? file\b|\bsee (the )?(licen[cs]e|copying)\b"
+OWNER = r"(?i)^\W*copyright\b(?!.*(licen[cs]|rights\s+reserved|\b(not|may|must)\b)).*\b(19|20)\d\d\b"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)([.-]\w+)*$"
 
 
@@ -45,6 +49,11 @@ def licences(files: DataFrame, least: float = 0.6) -> DataFrame:
     the notices of its files if they all name the same licence.  ``found_in``
     is ``file`` or the directory.
 
+    A notice that no template matches makes the licence ``unknown``, without a
+    score, so that nothing is inherited in its place.  Reserved rights are
+    ``proprietary``, unless the same file grants a licence or names the
+    directory's licence file.
+
     Files without any licence, and without a path to inherit by, get nulls.
     """
     files = files.select("id", F.col("path").cast("string"), F.col("text").cast("string"))
@@ -75,13 +84,19 @@ def licences(files: DataFrame, least: float = 0.6) -> DataFrame:
     scored = dots.join(norm, "p").join(F.broadcast(model_norm), "t").withColumn("score", F.col("dot") / F.col("np") / F.col("nt"))
     best = (scored.where(F.col("score") >= least).groupBy("p")
             .agg(F.max(F.struct("score", "licence")).alias("best")).select("p", "best"))
-    own = cut_lineage(noted.join(best, "p").groupBy("id", "path").agg(F.max("best").alias("best")))
+    # What a file grants counts before a pointer to the directory's licence, that before reserved rights and unknown terms.
+    rank = (F.when(F.col("best.licence") != "proprietary", 3).when(F.col("passage").rlike(POINTER), 2)
+            .when(F.col("best").isNotNull(), 1).otherwise(0))
+    said = F.struct(rank.alias("rank"), F.col("best.score").alias("score"),
+                    F.coalesce("best.licence", F.lit("unknown")).alias("licence"))
+    own = cut_lineage(noted.join(best, "p", "left").where(F.col("best").isNotNull() | ~F.col("passage").rlike(OWNER))
+                      .groupBy("id", "path").agg(F.max(said).alias("best")).where("best.rank <> 2"))
 
     stated = (own.where("path is not null").select(folder.alias("dir"), name.rlike(LICENCE_FILE).alias("named"), "best")
               .groupBy("dir").agg(F.max(F.when(F.col("named"), F.col("best"))).alias("by_file"),
                                   F.min("best.licence").alias("least"), F.max("best.licence").alias("most"),
                                   F.max("best").alias("best")))
-    ruled = cut_lineage(stated.where("by_file is not null or least = most")
+    ruled = cut_lineage(stated.where("by_file is not null or (least = most and least <> 'unknown')")
                         .select(F.col("dir").alias("up"), F.coalesce("by_file", "best").alias("passed")))
     parts = F.split("dir", "/")
     ancestors = (files.where("path is not null").select(folder.alias("dir")).distinct()
@@ -94,7 +109,7 @@ def licences(files: DataFrame, least: float = 0.6) -> DataFrame:
                   ["id"], "left").where("own_path is null or path <=> own_path or best is null")
             .join(passed, "dir", "left")
             .select("id", F.coalesce("best.licence", "from.passed.licence").alias("licence"),
-                    F.coalesce("best.score", "from.passed.score").alias("score"),
+                    F.when(F.col("best").isNotNull(), F.col("best.score")).otherwise(F.col("from.passed.score")).alias("score"),
                     F.when(F.col("best").isNotNull(), "file").otherwise(F.col("from.up")).alias("found_in")))
 
 
