@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixframe.session import cut_lineage
@@ -20,6 +20,25 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def placed(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """``rows`` with ``place``, the number of rows before each one of the same ``key`` by ``order``, nulls first.
+
+    Rows are dealt by ranges of key and order, so many tasks place a key that
+    holds many rows.  Rows that tie in all of ``order`` get places one after
+    the other.
+    """
+    dealt = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    dealt = cut_lineage(dealt.select("*", F.spark_partition_id().alias("_range"),
+                                     F.monotonically_increasing_id().alias("_at")))
+    ranges = dealt.groupBy(key, "_range").agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(F.col(key).alias("_key"), F.col("_range").alias("_of"), "_first",
+                           F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    return (dealt.join(ranges, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_of")))
+            .withColumn("place", F.col("_at") - F.col("_first") + F.col("_before"))
+            .select(*rows.columns, "place"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` of every node of ``links(a, b)``; a component is named after its smallest node.
 

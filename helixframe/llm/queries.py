@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from helixframe.llm import (licences, mixing, near_copies, packing, quality, sharding, toxicity, vector_links,
-                            vector_search)
+from helixframe.llm import (licences, mixing, near_copies, packing, phrase_index, quality, sharding, toxicity,
+                            vector_codes, vector_links, vector_search)
 from helixframe.sources.tables import read_table
 
 #: The tokenizer file of packed sequences, in the folder that TOKENIZER_DIR names.
@@ -63,3 +64,16 @@ def page_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licence of every web page, its own or inherited from its site's directories."""
     files = licences.page_files(read_table(spark, folder, "pages"))
     return licences.licences(files).withColumnRenamed("id", "page_id")
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code for every embedding, with its error."""
+    return vector_codes.compress(read_table(spark, folder, "embeddings"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in a passage of the benchmark, and a digest of the items they come from."""
+    found = phrase_index.passages_in_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"))
