@@ -103,6 +103,26 @@ def normal_two_sided_p(z: np.ndarray) -> np.ndarray:
     return out
 
 
+def trigamma(x: np.ndarray) -> np.ndarray:
+    """The second derivative of ln Γ, for arrays."""
+    x = np.asarray(x, dtype=float).copy()
+    out = np.zeros_like(x)
+    ok = np.isfinite(x) & (x > 0)
+    out[~ok] = np.nan
+    xx = x[ok]
+    acc = np.zeros_like(xx)
+    while True:
+        small = xx < 6
+        if not small.any():
+            break
+        acc[small] += 1.0 / (xx[small] ** 2)
+        xx[small] += 1.0
+    f = 1.0 / (xx * xx)
+    acc += 1 / xx + f / 2 + f / xx * (1 / 6 - f * (1 / 30 - f * (1 / 42 - f / 30)))
+    out[ok] = acc
+    return out
+
+
 def hypergeom_upper_tail(k: np.ndarray, N: np.ndarray, K: np.ndarray, n: np.ndarray) -> np.ndarray:
     """P(X >= k) for X ~ Hypergeometric(population N, successes K, draws n), in log space."""
     k, N, K, n = (np.asarray(v, dtype=float) for v in (k, N, K, n))

@@ -106,11 +106,6 @@ def moderated_t(spark: SparkSession, root: str) -> DataFrame:
     return diff.moderated_t(t.gene_counts, t.sheet_lines)
 
 
-def nb_wald_test(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return diff.nb_wald_test(t.gene_counts, t.sheet_lines, t.run_requests)
-
-
 def parse_gene_sets(spark: SparkSession, root: str) -> DataFrame:
     return annotation.parse_gene_sets(Tables(spark, root).gene_set_lines)
 

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helixframe.operators import cells, jobs, markers, params, studies, umi
+from helixframe.operators import cells, dispersion, jobs, markers, params, studies, umi
 from helixframe.session import cut_lineage, ensure_checkpoint_dir
 from helixframe.sources.tables import Tables
 
@@ -48,6 +48,19 @@ def study_differential(spark: SparkSession, root: str) -> DataFrame:
     return studies.write_results(results, _new_folder(spark, "study-differential"))
 
 
+def dispersion_trend(spark: SparkSession, root: str) -> DataFrame:
+    return dispersion.dispersion_trend(Tables(spark, root).study_samples)
+
+
+def study_assays(spark: SparkSession, root: str) -> DataFrame:
+    return dispersion.study_assays(Tables(spark, root).study_samples)
+
+
+def nb_wald_test(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return dispersion.negative_binomial_test(t.study_contrasts, t.study_samples)
+
+
 def marker_logreg(spark: SparkSession, root: str) -> DataFrame:
     atlas = Tables(spark, root).atlas_cells
     counts = atlas.select("dataset_id", "observation_id", F.inline("counts"))
