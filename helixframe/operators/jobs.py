@@ -233,7 +233,7 @@ def submit_preflight(events: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB, tables as views) stating what the scheduler audits return.
-_STATE_NORM_SQL = """CASE
+STATE_NORM_SQL = """CASE
     WHEN upper(split_part(regexp_extract(coalesce(state_text, ''), '^\\s*(\\S*)', 1), '+', 1)) = '' THEN 'unknown'
     ELSE CASE upper(split_part(regexp_extract(coalesce(state_text, ''), '^\\s*(\\S*)', 1), '+', 1))
         WHEN 'PENDING' THEN 'pending' WHEN 'RUNNING' THEN 'running' WHEN 'COMPLETED' THEN 'complete'
@@ -248,11 +248,11 @@ _CURRENT_EVENTS_SQL = """
 """
 
 JOB_STATES_SQL = f"""
-SELECT job_id, state_text, {_STATE_NORM_SQL} AS state_norm FROM ({_CURRENT_EVENTS_SQL})
+SELECT job_id, state_text, {STATE_NORM_SQL} AS state_norm FROM ({_CURRENT_EVENTS_SQL})
 """
 
 QUEUE_USAGE_SQL = f"""
-WITH s AS (SELECT job_id, user_name, {_STATE_NORM_SQL} AS st FROM ({_CURRENT_EVENTS_SQL})),
+WITH s AS (SELECT job_id, user_name, {STATE_NORM_SQL} AS st FROM ({_CURRENT_EVENTS_SQL})),
 g AS (SELECT user_name, count(DISTINCT job_id) FILTER (WHERE st IN ('pending', 'running')) AS queued
       FROM s GROUP BY user_name)
 SELECT user_name, queued,
@@ -265,7 +265,7 @@ WITH cur AS ({_CURRENT_EVENTS_SQL}),
 e AS (SELECT DISTINCT job_id, unnest(list_distinct(list_filter(
           string_split(regexp_extract(depends_on, 'afterok:(.*)$', 1), ':'), lambda x: x <> ''))) AS after_id
       FROM cur WHERE depends_on IS NOT NULL),
-st AS (SELECT job_id AS after_id, {_STATE_NORM_SQL} AS after_state FROM cur)
+st AS (SELECT job_id AS after_id, {STATE_NORM_SQL} AS after_state FROM cur)
 SELECT e.job_id, e.after_id, st.after_state,
        CASE WHEN after_state IN ('fail', 'node_fail') THEN 'refuse' WHEN after_state IS NULL THEN 'missing'
             WHEN after_state = 'complete' THEN 'warn' ELSE 'wait' END AS verdict
