@@ -192,3 +192,35 @@ def test_quotes_link_replies(spark):
     got = {(r.conv_id, r.thread, r.answers): r.text for r in chat_threads.threads(chat).collect()}
     assert got == {(1, 0, None): "<|user|>\nHow do I sort?\nAnd how do I count?\n<|assistant|>\nUse sort.\n<|user|>\nThanks.",
                    (1, 3, 0): "<|assistant|>\nUse count.", (None, 1, None): "<|unknown|>\nalone"}
+
+
+@pytest.mark.parametrize("shard_rows", [8192, 300])
+def test_a_dense_group_has_exact_link_counts(spark, shard_rows):
+    """Made-up vectors: 1,500 of 2,000 lie close together, so that most but not all pairs of them are linked."""
+    rng = np.random.default_rng(9)
+    v = rng.standard_normal((2000, 8))
+    v[:1500] = v[0] + 0.25 * rng.standard_normal((1500, 8))
+    rows = [(i, [float(c) for c in x], 1) for i, x in enumerate(v)]
+    table = spark.createDataFrame([*rows, rows[3], (None, rows[3][1], 1)], "vec_id long, embedding array<double>, label int")
+    got = vector_links.near_vectors(table, shard_rows=shard_rows).where("vec_id is not null").toPandas().drop_duplicates().set_index("vec_id").sort_index()
+    u = v / np.linalg.norm(v, axis=1, keepdims=True)
+    links = (u @ u.T >= 0.93) & ~np.eye(2000, dtype=bool)
+    assert got.n_links.tolist() == links.sum(1).tolist()
+    part = np.arange(2000)
+    while True:
+        least = np.minimum(part, np.where(links, part, 2000).min(1))
+        if (least == part).all():
+            break
+        part = least
+    assert got.component_id.tolist() == part.tolist()
+    assert vector_links.near_vectors(table.limit(0)).count() == 0
+
+
+def test_a_stored_graph_is_the_same_graph():
+    rng = np.random.default_rng(1)
+    units = rng.standard_normal((700, 8))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    graph = vector_links.SmallWorld.built(units)
+    again = vector_links.SmallWorld.from_rows(units, graph.rows())
+    assert len(graph.layers) == len(again.layers) > 1
+    assert all((a == b).all() for a, b in zip(graph.layers, again.layers))
