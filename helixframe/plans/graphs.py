@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +73,7 @@ def differential_abundance(spark: SparkSession, root: str) -> DataFrame:
 def cell_downstream_analysis(spark: SparkSession, root: str) -> DataFrame:
     """QC filter, normalise, variable genes, PCA, kNN graph, clusters and cluster markers per dataset.
 
-    Returns the top markers of every cluster at the first configured resolution.
+    Returns the top markers of every cluster at each configured resolution.
     """
     t = Tables(spark, root)
     qc = cells.cell_qc(t.gene_counts, t.genes)
@@ -82,12 +84,14 @@ def cell_downstream_analysis(spark: SparkSession, root: str) -> DataFrame:
     model, stats = emb.pca_model(norm, hvg)
     scores = cut_lineage(emb.pca_scores(norm, hvg, model, stats))
     edges = cut_lineage(emb.knn_graph(scores))
-    res = _resolutions(spark, root)[:1]
-    clusters = emb.graph_clusters(edges, res).select(
-        "dataset_id", "observation_id", F.concat(F.lit("cluster_"), F.col("cluster").cast("string")).alias("cell_type"))
-    wil = cells.rank_genes_wilcoxon(norm, clusters)
-    expr = cells.group_expression(norm, clusters)
-    return cells.top_markers(wil, expr).withColumnRenamed("cell_type", "cluster")
+    clusters = cut_lineage(emb.graph_clusters(edges, _resolutions(spark, root)))
+    found = []
+    for resolution in _resolutions(spark, root):
+        named = clusters.where(F.col("resolution") == resolution).select(
+            "dataset_id", "observation_id", F.concat(F.lit("cluster_"), F.col("cluster").cast("string")).alias("cell_type"))
+        top = cells.top_markers(cells.rank_genes_wilcoxon(norm, named), cells.group_expression(norm, named))
+        found.append(top.withColumnRenamed("cell_type", "cluster").withColumn("resolution", F.lit(resolution)))
+    return reduce(DataFrame.unionByName, found)
 
 
 def spatial_analysis(spark: SparkSession, root: str) -> DataFrame:
