@@ -186,8 +186,3 @@ def shared_features(spark: SparkSession, root: str) -> DataFrame:
 
 def dataset_size_flag(spark: SparkSession, root: str) -> DataFrame:
     return cells.dataset_size_flag(Tables(spark, root).observations)
-
-
-def gsea(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return diff.gsea(t.gene_counts, t.sheet_lines, t.gene_set_lines, t.run_requests)

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helixframe.operators import cells, dispersion, jobs, markers, params, studies, umi
+from helixframe.operators import cells, dispersion, enrichment, jobs, markers, overviews, params, studies, umi
 from helixframe.session import cut_lineage, ensure_checkpoint_dir
 from helixframe.sources.tables import Tables
 
@@ -61,6 +61,33 @@ def nb_wald_test(spark: SparkSession, root: str) -> DataFrame:
     return dispersion.negative_binomial_test(t.study_contrasts, t.study_samples)
 
 
+def gsea(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return enrichment.gene_set_enrichment(t.study_contrasts, t.study_samples, t.gene_set_lines)
+
+
+def study_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return overviews.study_report(studies.study_differential(t.study_contrasts, t.study_samples), t.genes)
+
+
+def union_samples(spark: SparkSession, root: str) -> DataFrame:
+    """All samples, cells and spots in one table; their counts are written as one long table."""
+    t = Tables(spark, root)
+    overviews.write_union_counts(t.gene_counts, t.atlas_cells, _new_folder(spark, "union-counts"))
+    return overviews.union_samples(t.observations, t.atlas_cells)
+
+
+def run_overview(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return overviews.run_overview(t.run_requests, t.sheet_lines, t.job_events, t.run_log, t.storage_listing)
+
+
+def storage_by_project(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return overviews.storage_by_project(t.storage_listing, t.run_requests)
+
+
 def marker_logreg(spark: SparkSession, root: str) -> DataFrame:
     atlas = Tables(spark, root).atlas_cells
     counts = atlas.select("dataset_id", "observation_id", F.inline("counts"))

@@ -9,7 +9,7 @@ import pandas as pd
 
 TABLES = ("run_requests", "sheet_lines", "observations", "gene_counts", "umi_reads", "precursors",
           "job_events", "run_log", "storage_listing", "genes", "gene_set_lines", "catalog", "study_samples",
-          "study_contrasts", "reference_entries")
+          "study_contrasts", "reference_entries", "atlas_cells")
 
 
 def duckdb_answer(root: str, sql: str) -> pd.DataFrame:

@@ -8,9 +8,8 @@ import random
 import numpy as np
 import pandas as pd
 
-from helixframe.operators import differential as diff
 from helixframe.operators import embedding as emb
-from helixframe.operators import handoff, interactions, umi
+from helixframe.operators import enrichment, handoff, interactions, umi
 
 
 def test_knn_matches_brute_force(spark):
@@ -85,17 +84,12 @@ def test_barcode_list_is_a_semi_join(spark):
     assert sorted(r.read for r in umi.barcode_whitelist(reads, wl).collect()) == [1, 3]
 
 
-def test_permuted_groups_keep_group_sizes(spark):
-    rows = [(1, "c1", f"s{i}", "target" if i < 3 else "reference") for i in range(7)]
-    groups = spark.createDataFrame(rows, "dataset_id long, contrast string, observation_id string, grp string")
-    pg = diff.permuted_groups(groups, 20).toPandas()
-    assert sorted(pg.perm.unique()) == list(range(21))
-    sizes = pg.groupby(["perm", "grp"]).size().unstack()
-    assert (sizes["target"] == 3).all() and (sizes["reference"] == 4).all()
-    observed = pg[pg.perm == 0].set_index("observation_id").grp.to_dict()
-    assert observed == {r[2]: r[3] for r in rows}
-    shuffles = {tuple(g.sort_values("observation_id").grp) for _, g in pg[pg.perm > 0].groupby("perm")}
-    assert len(shuffles) > 1
+def test_shuffled_sides_keep_group_sizes():
+    side = np.array([1, 0, 0, 1, 0])
+    found = enrichment.sides(side, 20, "1/c")
+    assert (found[:, 0] == side).all() and (found.sum(0) == 2).all()
+    assert (found == enrichment.sides(side, 20, "1/c")).all()
+    assert len(np.unique(found, axis=1).T) > 5
 
 
 def test_handoff_paths_follow_the_aligner(spark):
