@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixframe.functions.stats import sample_variance
+from helixframe.sources.tables import write_by
 
 BULK_PIPELINES = ["bulk_rna", "diff_abundance"]
 
@@ -170,11 +171,10 @@ def bulk_quant_merge(counts: DataFrame, requests: DataFrame) -> DataFrame:
     return g.withColumn("complete_pair", F.col("count").isNotNull() & F.col("length").isNotNull())
 
 
-def write_quant_tables(merged: DataFrame, counts_path: str, lengths_path: str) -> None:
-    """Write the merged counts and lengths as two tables with the same keys."""
-    keys = ["dataset_id", "gene_id", "observation_id"]
-    merged.select(*keys, "count").write.mode("overwrite").partitionBy("dataset_id").parquet(counts_path)
-    merged.select(*keys, "length").write.mode("overwrite").partitionBy("dataset_id").parquet(lengths_path)
+def write_quant_tables(merged: DataFrame, folder: str) -> None:
+    """Write ``folder/counts`` and ``folder/lengths``, which hold the same keys, by dataset."""
+    for name, value in (("counts", "count"), ("lengths", "length")):
+        write_by(merged.select("dataset_id", "gene_id", "observation_id", value), "dataset_id", f"{folder}/{name}")
 
 
 def _rank_avg(df: DataFrame, part: list[str], value: str, out: str) -> DataFrame:

@@ -14,6 +14,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from helixframe.sources.tables import write_by
+
 CONTAM_PREFIX = "CONTAM_"
 DECOY_PREFIX = "DECOY_"
 
@@ -134,10 +136,6 @@ def dia_protein_quant(precursors: DataFrame, precursor_q: float = 0.01, protein_
         F.sum("intensity").alias("intensity"), F.count_distinct("precursor_id").alias("precursors"))
 
 
-def write_protein_matrix(matrix: DataFrame, path: str) -> None:
-    matrix.write.mode("overwrite").partitionBy("run_id").parquet(path)
-
-
 def quant_tables(precursors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The precursor table (exact repeats removed) and the protein table (distinct ids) per run."""
     prec = precursors.distinct()
@@ -145,26 +143,15 @@ def quant_tables(precursors: DataFrame) -> tuple[DataFrame, DataFrame]:
     return prec, prot
 
 
-def quant_export_counts(precursors: DataFrame) -> DataFrame:
-    """``(run_id, table_name, rows)`` that an export of the quantification tables writes."""
-    prec, prot = quant_tables(precursors)
-    a = prec.groupBy("run_id").agg(F.count("*").alias("rows")).withColumn("table_name", F.lit("precursor"))
-    b = prot.groupBy("run_id").agg(F.count("*").alias("rows")).withColumn("table_name", F.lit("protein"))
-    return a.unionByName(b).select("run_id", "table_name", "rows")
-
-
-def export_quant_tables(precursors: DataFrame, dest: str, project: str) -> DataFrame:
-    """Write both tables partitioned by run under ``dest/<project>_<table>`` and count what was written."""
-    spark = precursors.sparkSession
-    prec, prot = quant_tables(precursors)
-    base = dest.rstrip("/")
-    prec.write.mode("overwrite").partitionBy("run_id").parquet(f"{base}/{project}_precursor")
-    prot.write.mode("overwrite").partitionBy("run_id").parquet(f"{base}/{project}_protein")
-    a = (spark.read.parquet(f"{base}/{project}_precursor").groupBy("run_id").agg(F.count("*").alias("rows"))
-         .withColumn("table_name", F.lit("precursor")))
-    b = (spark.read.parquet(f"{base}/{project}_protein").groupBy("run_id").agg(F.count("*").alias("rows"))
-         .withColumn("table_name", F.lit("protein")))
-    return a.unionByName(b).select(F.col("run_id").cast("bigint"), "table_name", "rows")
+def export_quant_tables(precursors: DataFrame, folder: str, project: str) -> DataFrame:
+    """``(run_id, table_name, rows)`` as written under ``folder/<project>_precursor`` and ``folder/<project>_protein``.
+
+    Both tables have one folder for each run.  A row without protein ids adds no protein.
+    """
+    counts = [write_by(table, "run_id", f"{folder}/{project}_{name}").groupBy("run_id")
+              .agg(F.count(counted).alias("rows")).select("run_id", F.lit(name).alias("table_name"), "rows")
+              for name, table, counted in zip(("precursor", "protein"), quant_tables(precursors), (F.lit(1), "protein_ids"))]
+    return counts[0].union(counts[1])
 
 
 def digest_proteins(proteins: DataFrame, missed: int = 2, min_len: int = 6, max_len: int = 40) -> DataFrame:

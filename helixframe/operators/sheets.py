@@ -146,14 +146,18 @@ def rebuilt_sheet_lines(sheet_lines: DataFrame) -> DataFrame:
                       F.col("row_no").cast("int").alias("line_no"), "line")
 
 
-def write_rebuilt_contrasts(sheet_lines: DataFrame, dest: str, source: str | None = None) -> DataFrame:
-    """Write rebuilt sheets under ``dest`` (never over ``source``) and return the re-check issues."""
-    if source is not None and dest.rstrip("/") == source.rstrip("/"):
-        raise ValueError("the rebuilt contrast sheets must not overwrite their source")
-    rebuilt = rebuilt_sheet_lines(sheet_lines)
-    rebuilt.write.mode("errorifexists").partitionBy("sheet_id").parquet(dest)
-    written = sheet_lines.sparkSession.read.parquet(dest)
-    return check_contrast_sheets(written.select("sheet_id", "file_name", "line_no", "line"))
+def write_rebuilt_contrasts(sheet_lines: DataFrame, folder: str) -> DataFrame:
+    """Write every rebuilt sheet as one text file in a new ``folder`` and return the sheets' lines as read back.
+
+    ``check_contrast_sheets`` takes the returned lines.
+    """
+    (rebuilt_sheet_lines(sheet_lines).repartition("sheet_id").sortWithinPartitions("sheet_id", "line_no")
+     .select("sheet_id", "line").write.partitionBy("sheet_id").text(folder))
+    # A contrast sheet is small, so that its file is one value.
+    files = sheet_lines.sparkSession.read.schema("value string, sheet_id string").text(folder, wholetext=True)
+    return (files.select("sheet_id", F.posexplode(F.split("value", "\n")).alias("at", "line"))
+            .select("sheet_id", F.concat("sheet_id", F.lit(".csv")).alias("file_name"),
+                    (F.col("at") + 1).alias("line_no"), "line"))
 
 
 def _sample_sheets(requests: DataFrame, sheet_lines: DataFrame) -> DataFrame:

@@ -71,11 +71,6 @@ def single_cell_counts(reads: DataFrame, expected_cells: int = EXPECTED_CELLS) -
     return counts.join(cells, ["run_id", "cell_barcode"], "left_semi")
 
 
-def write_counts(counts: DataFrame, path: str) -> None:
-    """Write the molecule counts as a table partitioned by run."""
-    counts.write.mode("overwrite").partitionBy("run_id").parquet(path)
-
-
 def one_mismatch_pairs(nodes: DataFrame, keys: list[str], seq: str) -> DataFrame:
     """Pairs of distinct sequences within ``keys`` that differ at exactly one position.
 

@@ -1,7 +1,8 @@
 """Named queries over a table folder: sheets, parameters, scheduler and storage audits.
 
 Each function takes ``(spark, root)`` where ``root`` holds one parquet file per
-table, and returns a lazy DataFrame.
+table, and returns a DataFrame.  What a job writes goes to a new folder on
+the shared storage.
 """
 
 from __future__ import annotations
@@ -9,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from helixframe.operators import jobs, params, sheets, storage, handoff
+from helixframe.session import cut_lineage, new_folder
 from helixframe.sources import catalog as cat
 from helixframe.sources import sheets as sheet_src
 from helixframe.sources.tables import Tables
 
 
 def sheet_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return sheet_src.ingest(Tables(spark, root).sheet_lines)
+    """The cells of all readable sheets; the others are written to a quarantine table with their reason."""
+    lines = Tables(spark, root).sheet_lines
+    sheet_src.quarantine(lines).write.parquet(new_folder(spark, "sheet-quarantine"))
+    return sheet_src.ingest(lines)
 
 
 def check_contrast_sheets(spark: SparkSession, root: str) -> DataFrame:
@@ -23,7 +28,12 @@ def check_contrast_sheets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_contrast_sheets(spark: SparkSession, root: str) -> DataFrame:
-    return sheets.build_contrast_sheets(Tables(spark, root).sheet_lines)
+    """The rebuilt contrasts; the sheets are written as files, and what a new check of these finds as a table."""
+    lines = Tables(spark, root).sheet_lines
+    folder = new_folder(spark, "contrast-sheets")
+    written = sheets.write_rebuilt_contrasts(lines, f"{folder}/sheets")
+    sheets.check_contrast_sheets(written).write.parquet(f"{folder}/issues")
+    return sheets.build_contrast_sheets(lines)
 
 
 def check_samplesheets(spark: SparkSession, root: str) -> DataFrame:
@@ -75,8 +85,13 @@ def fill_references(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_run_params(spark: SparkSession, root: str) -> DataFrame:
+    """The parameters of every run, written as a file for each run; issues are written as a table."""
     t = Tables(spark, root)
-    return params.resolve_run_params(t.run_requests, t.catalog, t.sheet_lines)
+    folder = new_folder(spark, "run-params")
+    resolved = cut_lineage(params.resolve_run_params(t.run_requests, t.catalog, t.sheet_lines))
+    params.write_param_files(resolved, f"{folder}/files")
+    params.run_param_issues(t.run_requests, t.catalog, t.sheet_lines).write.parquet(f"{folder}/issues")
+    return resolved
 
 
 def list_params(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from helixframe.operators import bulk, cells, differential as diff
+from helixframe.session import cut_lineage, new_folder
 from helixframe.sources import annotation
 from helixframe.sources.tables import Tables
 
@@ -55,8 +56,11 @@ def biotype_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bulk_quant_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and lengths of bulk runs, also written as two tables with the same keys."""
     t = Tables(spark, root)
-    return bulk.bulk_quant_merge(t.gene_counts, t.run_requests)
+    merged = cut_lineage(bulk.bulk_quant_merge(t.gene_counts, t.run_requests))
+    bulk.write_quant_tables(merged, new_folder(spark, "bulk-quant"))
+    return merged
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:

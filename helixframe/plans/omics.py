@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixframe.operators import cells, proteomics, spatial, umi
-from helixframe.sources.tables import Tables
+from helixframe.session import new_folder
+from helixframe.sources.tables import Tables, write_by
 
 
 def single_cell_counts(spark: SparkSession, root: str) -> DataFrame:
-    return umi.single_cell_counts(Tables(spark, root).umi_reads)
+    """Molecules of every called cell and gene, written by run and read back."""
+    return write_by(umi.single_cell_counts(Tables(spark, root).umi_reads), "run_id", new_folder(spark, "cell-counts"))
 
 
 def call_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -46,11 +48,13 @@ def match_between_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dia_protein_quant(spark: SparkSession, root: str) -> DataFrame:
-    return proteomics.dia_protein_quant(Tables(spark, root).precursors)
+    """The protein matrix of every run, written by run and read back."""
+    return write_by(proteomics.dia_protein_quant(Tables(spark, root).precursors), "run_id", new_folder(spark, "protein-matrix"))
 
 
 def quant_parquet_export(spark: SparkSession, root: str) -> DataFrame:
-    return proteomics.quant_export_counts(Tables(spark, root).precursors)
+    """Rows of the precursor and protein tables of every run, counted where they were written."""
+    return proteomics.export_quant_tables(Tables(spark, root).precursors, new_folder(spark, "quant-export"), "proteomics")
 
 
 def digest_proteins(spark: SparkSession, root: str) -> DataFrame:

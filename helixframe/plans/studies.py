@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixframe.operators import cells, dispersion, enrichment, jobs, markers, overviews, params, studies, umi
-from helixframe.session import cut_lineage, ensure_checkpoint_dir
+from helixframe.session import cut_lineage, new_folder
 from helixframe.sources.tables import Tables
 
 
-def _new_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder on the storage that the driver and all executors share."""
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}/{uuid.uuid4().hex}"
-
-
 def study_preflight(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return studies.study_preflight(t.study_contrasts, t.study_samples)
@@ -36,7 +29,7 @@ def correlation_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 def study_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Every study's matrix as a text file, read back into long form."""
-    path = _new_folder(spark, "study-matrix")
+    path = new_folder(spark, "study-matrix")
     studies.write_matrices(Tables(spark, root).study_samples, path)
     return studies.read_matrices(spark, path)
 
@@ -45,7 +38,7 @@ def study_differential(spark: SparkSession, root: str) -> DataFrame:
     """Every contrast's result table, written one by one and read back."""
     t = Tables(spark, root)
     results = studies.study_differential(t.study_contrasts, t.study_samples)
-    return studies.write_results(results, _new_folder(spark, "study-differential"))
+    return studies.write_results(results, new_folder(spark, "study-differential"))
 
 
 def dispersion_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +67,7 @@ def study_report(spark: SparkSession, root: str) -> DataFrame:
 def union_samples(spark: SparkSession, root: str) -> DataFrame:
     """All samples, cells and spots in one table; their counts are written as one long table."""
     t = Tables(spark, root)
-    overviews.write_union_counts(t.gene_counts, t.atlas_cells, _new_folder(spark, "union-counts"))
+    overviews.write_union_counts(t.gene_counts, t.atlas_cells, new_folder(spark, "union-counts"))
     return overviews.union_samples(t.observations, t.atlas_cells)
 
 
@@ -98,7 +91,7 @@ def barcode_correction(spark: SparkSession, root: str) -> DataFrame:
     """Reads with rescued barcodes, written by run, and their numbers per barcode."""
     t = Tables(spark, root)
     listed = t.reference_entries.where("kind = 'barcode'").select(F.col("source").alias("cell_barcode"))
-    return umi.write_corrected_reads(t.umi_reads, listed, _new_folder(spark, "corrected-reads"))
+    return umi.write_corrected_reads(t.umi_reads, listed, new_folder(spark, "corrected-reads"))
 
 
 def variant_references(spark: SparkSession, root: str) -> DataFrame:

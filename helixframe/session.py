@@ -49,6 +49,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path not used before on the storage that the driver and all executors share."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}/{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as a parquet table under the checkpoint folder and read it back.
 
@@ -59,6 +64,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     products and grows by digits every round, which stalls planning.
     """
     spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    path = new_folder(spark, "tables")
     df.write.parquet(path)
     return spark.read.parquet(path)

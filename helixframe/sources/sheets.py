@@ -117,7 +117,3 @@ def quarantine(sheet_lines: DataFrame) -> DataFrame:
               .when(~F.coalesce(F.col("has_header"), F.lit(False)), "no_header"))
     return (per_sheet.select("sheet_id", "file_name", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
-
-
-def write_quarantine(sheet_lines: DataFrame, path: str) -> None:
-    quarantine(sheet_lines).write.mode("overwrite").parquet(path)
