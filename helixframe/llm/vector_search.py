@@ -10,64 +10,81 @@ from pyspark.sql import functions as F
 from helixframe.llm.vector_links import _matrix, _units, renewed, usable
 from helixframe.session import cut_lineage
 
-PROJECTIONS = 48
-#: Share of the projections in which a vector must fall into the query's window before it is verified.
-THRESHOLD = 0.6
+#: Most projections, which stand at right angles to each other.
+PROJECTIONS = 64
+#: Half the width of a window, as a multiple of what a pair at the searched distance differs by in one projection.
+WIDTH = 1.4
+#: Share of the projections in which a vector must fall into the query's window before it is verified.  Of all vectors
+#: at just the searched distance 84 percent of the projections do on average.
+THRESHOLD = 0.8
 
 
-def collision_search(points: np.ndarray, queries: np.ndarray, k: int, projections: int = PROJECTIONS,
-                     threshold: float = THRESHOLD, spare: float = 0.2, seed: int = 3) -> list[np.ndarray]:
-    """Candidate rows of ``points`` for each query, both unit vectors.
+def collision_search(points: np.ndarray, queries: np.ndarray, k: int, exact: bool = False, seed: int = 3) -> list[np.ndarray]:
+    """Rows of ``points`` that were verified for each query, both unit vectors; the ``k`` nearest found are among them.
 
-    Every projection keeps its points sorted.  A window around the query's own
-    value doubles its radius round by round, which only adds entries at both
-    ends; a point inside enough windows is a candidate.  A query ends when
-    ``k`` candidates lie within the radius that the windows stand for, or when
-    it has ``k`` and ``spare`` of all points as candidates.
+    Every projection keeps its points sorted.  The searched distance grows
+    round by round, and with it the window around the query's own value, which
+    only adds entries at both ends.  A point inside enough windows is verified.
+    A query ends when its ``k``-th nearest verified point lies within the
+    searched distance; at the largest distance there is, all points are
+    verified.
+
+    ``exact`` also verifies every point that could still be nearer: a point
+    within a distance ``d`` of the query lies outside at most
+    ``(d / half window) ** 2`` windows.
     """
-    n = len(points)
-    lines = np.random.default_rng(seed).standard_normal((points.shape[1], projections))
+    n, size = points.shape
+    lines = np.linalg.qr(np.random.default_rng(seed).standard_normal((size, size)))[0][:, :PROJECTIONS]
+    m = lines.shape[1]
     values = points @ lines
-    order = np.argsort(values, axis=0, kind="stable")
-    ranked = np.take_along_axis(values, order, 0)
-    asked = queries @ lines
-    need, enough = int(np.ceil(threshold * projections)), k + int(spare * n)
+    order = np.argsort(values, axis=0, kind="stable").T
+    # One sorted array holds all projections, each shifted past the one before, so that one call finds all windows' ends.
+    shift = 4.0 * np.arange(m)
+    ranked = (np.take_along_axis(values.T, order, 1) + shift[:, None]).ravel()
+    order = order.ravel()
+    first, last = n * np.arange(m), n * np.arange(1, m + 1)
     out = []
-    for q, at in zip(queries, asked):
-        hits = np.zeros(n, np.int16)
-        left = np.array([np.searchsorted(ranked[:, j], at[j]) for j in range(projections)])
-        right, radius = left.copy(), 0.25
+    for q, at in zip(queries, queries @ lines + shift):
+        hits = np.zeros(n, np.int64)
+        left = np.searchsorted(ranked, at)
+        right, distance, nearest_k = left, 0.4, 2.0
         while True:
-            parts = []
-            for j in range(projections):
-                lo = np.searchsorted(ranked[:, j], at[j] - radius)
-                hi = np.searchsorted(ranked[:, j], at[j] + radius, side="right")
-                parts += (order[lo:left[j], j], order[right[j]:hi, j])
-                left[j], right[j] = min(lo, left[j]), max(hi, right[j])
-            hits += np.bincount(np.concatenate(parts), minlength=n).astype(np.int16)
-            found = np.flatnonzero(hits >= need)
-            if len(found) >= min(enough, n) or (left == 0).all() and (right == n).all():
-                break
+            half = WIDTH * distance / np.sqrt(size)
+            lo = np.maximum(np.searchsorted(ranked, at - half), first)
+            hi = np.minimum(np.searchsorted(ranked, at + half, side="right"), last)
+            entered = [order[a:b] for a, b in zip([*lo, *right], [*left, *hi]) if a < b]
+            if entered:
+                hits += np.bincount(np.concatenate(entered), minlength=n)
+            left, right = lo, hi
+            found = np.flatnonzero(hits >= THRESHOLD * m)
             if len(found) >= k:
-                # Points a little nearer than the radius fall into a window with a chance well above the threshold.
-                distance = np.sqrt(np.maximum(0, 2 - 2 * (points[found] @ q)))
-                if np.partition(distance, k - 1)[k - 1] <= radius / 1.15:
+                apart = np.sqrt(np.maximum(0, 2 - 2 * (points[found] @ q)))
+                nearest_k = np.partition(apart, k - 1)[k - 1]
+                if nearest_k <= distance:
                     break
-            radius *= 1.3
+            if distance >= 2:
+                found = np.arange(n)
+                break
+            distance = min(distance * 1.25, max(nearest_k, distance * 1.01))
+        if exact and len(found) < n:
+            found = np.flatnonzero((hits >= THRESHOLD * m) | (hits >= m - (nearest_k / half) ** 2 - 1e-6))
         out.append(found)
     return out
 
 
-def nearest(vectors: DataFrame, every: int = 50, k: int = 5, block_rows: int = 8192) -> DataFrame:
+def nearest(vectors: DataFrame, every: int = 50, k: int = 5, block_rows: int = 8192,
+            exact: bool = False) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest rows found for every row with ``vec_id % every = 0``.
 
     Nearness is the cosine in double precision of the original vectors, ties
     to the smaller ``vec_id``.  The table is dealt into blocks of about
     ``block_rows``, each indexed by one task per block of queries; the blocks'
-    best rows are merged by a window per query.
+    best rows are merged by a window per query.  The search finds most of the
+    nearest rows, and with ``exact`` all of them, for more work.
 
     Vectors that are null, zero or hold a null or non-finite component take no
-    part, nor do rows without an id; a query is never its own neighbour.
+    part, nor do rows without an id; a query is never its own neighbour, nor is
+    a repeated row of its id.  An empty table gives an empty result.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"))
     rows = cut_lineage(rows.where(F.col("vec_id").isNotNull() & usable("v")).withColumn("size", F.size("v")))
@@ -86,7 +103,7 @@ def nearest(vectors: DataFrame, every: int = 50, k: int = 5, block_rows: int = 8
             return schema.empty_table()
         q_ids, ids = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
         asked_v, stored_v = _matrix(left["v"]), _matrix(right["v"])
-        found = collision_search(_units(stored_v), _units(asked_v), k + 1)
+        found = collision_search(_units(stored_v), _units(asked_v), k + 1, exact)
         parts = []
         for q_id, q, rows_ in zip(q_ids, asked_v, found):
             rows_ = rows_[ids[rows_] != q_id]
