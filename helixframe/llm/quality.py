@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,32 +59,50 @@ class Views:
         return probability(np.clip(z, -12, 12) @ self.both[:-1] + self.both[-1])
 
 
-def co_train(content: np.ndarray, page: np.ndarray, y: np.ndarray, rounds: int = 4, sure: float = 0.95) -> Views:
-    """Fit both views to labels ``y`` (1 good, 0 poor, -1 unknown).
+#: From the views' weights as teachers and as learners to what the unlabelled documents add to each view's fit:
+#: the second derivatives with the gradient as last column, and the number of documents.
+Lend = Callable[[list[np.ndarray], list[np.ndarray]], list[tuple[np.ndarray, float]]]
 
-    In each round a view labels the unknown rows that it is sure of for the
-    other one, at half the weight of a true label.  A fifth of the labelled
-    rows is kept aside to calibrate and combine the two.
+
+def _slopes(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Second derivatives of the logistic loss over the rows of ``x``, and its gradient as last column."""
+    p = probability(x @ w)
+    return np.column_stack([(x * (p * (1 - p))[:, None]).T @ x, x.T @ (p - y)])
+
+
+def _ones(x: np.ndarray) -> np.ndarray:
+    return np.column_stack([x, np.ones(len(x))])
+
+
+def co_train(content: np.ndarray, page: np.ndarray, y: np.ndarray, lend: Lend, rounds: int = 4) -> Views:
+    """Fit both views to the labelled rows, ``y`` 1 good and 0 poor, and to what they lend each other.
+
+    In each round a view labels the unlabelled documents that it is sure of for
+    the other one.  Each lent label weighs half as much as a true one, and all
+    of them together at most half as much as all true ones, however many
+    documents there are.  A fifth of the labelled rows is kept aside to
+    calibrate and combine the two.
     """
-    known = np.flatnonzero(y >= 0)
-    aside = known[::5]
-    train = np.setdiff1d(known, aside)
+    aside = np.arange(0, len(y), 5)
+    train = np.setdiff1d(np.arange(len(y)), aside)
     if len(np.unique(y[train])) < 2 or len(np.unique(y[aside])) < 2:
-        train = aside = known
-    free = np.flatnonzero(y < 0)
-    views = [content, page]
-    lent: list[tuple[np.ndarray, np.ndarray]] = [(free[:0], np.empty(0))] * 2
-    for _ in range(rounds + 1):
-        fitted = [fit_logistic(np.concatenate([v[train], v[rows]]), np.concatenate([y[train], labels]),
-                               np.concatenate([np.ones(len(train)), np.full(len(rows), 0.5)]))
-                  for v, (rows, labels) in zip(views, lent)]
-        lent = []
-        for v, w in zip(reversed(views), reversed(fitted)):  # each view learns from the other
-            p = probability(v[free] @ w[:-1] + w[-1])
-            certain = (p >= sure) | (p <= 1 - sure)
-            lent.append((free[certain], (p[certain] >= 0.5).astype(float)))
-    z = np.column_stack([np.clip(v[aside] @ w[:-1] + w[-1], -12, 12) for v, w in zip(views, fitted)])
-    return Views(*fitted, fit_logistic(z, y[aside].astype(float), ridge=0.1))
+        train = aside = np.arange(len(y))
+    views = [_ones(content), _ones(page)]
+    fitted = [fit_logistic(v[train, :-1], y[train]) for v in views]
+    for _ in range(rounds):
+        teachers = fitted
+        for _ in range(10):
+            lent, moves = lend(teachers, fitted), []
+            for v, w, (slopes, n) in zip(views, fitted, lent):
+                total = _slopes(v[train], y[train], w) + slopes * (0.5 * min(1, len(train) / max(1, n)))
+                shrink = np.append(np.ones(len(w) - 1), 1e-3)
+                step = np.linalg.solve(total[:, :-1] + np.diag(shrink), total[:, -1] + shrink * w)
+                moves.append(step * min(1, 5 / max(1e-9, np.abs(step).max())))
+            fitted = [w - m for w, m in zip(fitted, moves)]
+            if max(np.abs(m).max() for m in moves) < 0.01:
+                break
+    z = np.column_stack([np.clip(v[aside] @ w, -12, 12) for v, w in zip(views, fitted)])
+    return Views(*fitted, fit_logistic(z, y[aside], ridge=0.1))
 
 
 def _columns(docs: DataFrame) -> DataFrame:
@@ -100,50 +119,84 @@ def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.array(content).reshape(-1, CONTENT), np.array(page).reshape(-1, PAGE)
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> Views | None:
-    """Co-train on at most ``sample_rows`` labelled and as many unlabelled documents; None without both labels."""
-    docs = _columns(docs)
-    good = labelled_sample(docs, labels, "quality", sample_rows)
-    drawn = cut_lineage(docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").distinct()
-                        .orderBy(F.xxhash64("doc_id")).limit(sample_rows))
-    rest = docs.join(F.broadcast(drawn), "doc_id").withColumn("y", F.lit(-1))
-
+def features(docs: DataFrame) -> DataFrame:
+    """``doc_id, x``: both views of every document, stored, so that each text is read once."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = np.column_stack(_views(batch)).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["y"], pa.array(list(x), pa.list_(pa.float32()))],
-                                             names=["doc_id", "y", "x"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(list(x), pa.list_(pa.float32()))],
+                                             names=["doc_id", "x"])
+
+    return cut_lineage(_columns(docs).mapInArrow(scan, "doc_id long, x array<float>"))
+
 
-    rows = good.unionByName(rest).mapInArrow(scan, "doc_id long, y int, x array<float>").toArrow()
-    y = rows["y"].to_numpy()
-    if not {0, 1} <= set(y.tolist()):
+def _matrices(x: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    x = x.flatten().to_numpy(zero_copy_only=False).reshape(-1, CONTENT + PAGE).astype(float)
+    return x[:, :CONTENT], x[:, CONTENT:]
+
+
+def _lender(stored: DataFrame, labelled: pa.Array, sure: float) -> Lend:
+    """Sums over all documents but the labelled ones; only the sums, of a fixed size, reach the driver."""
+    sizes = (CONTENT + 1, PAGE + 1)
+
+    def lend(teachers: list[np.ndarray], learners: list[np.ndarray]) -> list[tuple[np.ndarray, float]]:
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            slopes, counts = [np.zeros((n, n + 1)) for n in sizes], np.zeros(2)
+            for batch in batches:
+                views = [_ones(v) for v in _matrices(batch.filter(pc.invert(pc.is_in(batch["doc_id"], labelled)))["x"])]
+                for i, (own, other) in enumerate((views, views[::-1])):
+                    p = probability(other @ teachers[1 - i])
+                    certain = (p >= sure) | (p <= 1 - sure)
+                    slopes[i] += _slopes(own[certain], p[certain] >= 0.5, learners[i])
+                    counts[i] += certain.sum()
+            values = np.concatenate([*map(np.ravel, slopes), counts])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values)],
+                                             names=["cell", "value"])
+
+        sums = stored.mapInArrow(scan, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+        first, second = (n * (n + 1) for n in sizes)
+        cells = np.zeros(first + second + 2)
+        cells[sums["cell"].to_numpy()] = sums["value"].to_numpy()
+        return [(cells[:first].reshape(sizes[0], -1), cells[-2]), (cells[first:-2].reshape(sizes[1], -1), cells[-1])]
+
+    return lend
+
+
+def fit(stored: DataFrame, labels: DataFrame, sample_rows: int = 20_000, sure: float = 0.95) -> Views | None:
+    """Co-train on at most ``sample_rows`` labelled documents and on all others; None without labels of both kinds.
+
+    ``stored`` comes from ``features``.  Of several rows with one id a single one is learnt from.
+    """
+    known = (labelled_sample(stored, labels, "quality", sample_rows).groupBy("doc_id")
+             .agg(F.min(F.struct("x", "y")).alias("r")).select("doc_id", "r.*").toArrow().sort_by("doc_id").combine_chunks())
+    y = known["y"].to_numpy().astype(float)
+    if len(np.unique(y)) < 2:
         return None
-    x = rows["x"].combine_chunks().flatten().to_numpy().reshape(len(y), -1).astype(float)
-    order = np.lexsort((y, rows["doc_id"].to_numpy()))
-    return co_train(x[order, :CONTENT], x[order, CONTENT:], y[order])
+    return co_train(*_matrices(known["x"].combine_chunks()), y, _lender(stored, known["doc_id"].combine_chunks(), sure))
 
 
 def quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, least: float = 0.5) -> DataFrame:
-    """``doc_id, quality, kept`` for every document; ``quality`` is the chance that a reader calls it good.
+    """``doc_id, quality, kept`` for every row; ``quality`` is the chance that a reader calls the document good.
 
-    Null and empty texts are scored like any other; without labels of both
-    kinds every document is kept, with a null quality.
+    Null and empty texts are scored like any other, and repeated rows each get
+    the same score.  Without labels of both kinds every document is kept, with
+    a null quality.  An empty table gives an empty result.
     """
-    views = fit(docs, labels, sample_rows)
+    stored = features(docs)
+    views = fit(stored, labels, sample_rows)
     if views is None:
-        return docs.select(F.col("doc_id").cast("long"), F.lit(None).cast("double").alias("quality"),
-                           F.lit(True).alias("kept"))
+        return stored.select("doc_id", F.lit(None).cast("double").alias("quality"), F.lit(True).alias("kept"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            p = views.score(*_views(batch))
+            p = views.score(*_matrices(batch["x"]))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(p), pa.array(p >= least)],
                                              names=["doc_id", "quality", "kept"])
 
-    return _columns(docs).mapInArrow(scan, "doc_id long, quality double, kept boolean")
+    return stored.mapInArrow(scan, "doc_id long, quality double, kept boolean")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, least: float = 0.5) -> DataFrame:
-    """The documents, with all their columns, whose quality is at least ``least``."""
-    views = fit(docs, labels, sample_rows)
+    """The rows, with all their columns, whose quality is at least ``least``; all of them without labels of both kinds."""
+    views = fit(features(docs), labels, sample_rows)
     return docs if views is None else chosen_rows(docs, lambda: lambda batch: views.score(*_views(batch)) >= least)

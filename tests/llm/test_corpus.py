@@ -167,7 +167,7 @@ def test_held_out_labels_are_predicted(spark):
     held = got[got.held_out & (got.index < 900)]
     assert ((held.predicted == 1) == (held.index % 6 == 0)).mean() > 0.97
     assert got.score.between(0, 1).all() and len(got) == 902
-    good = quality.quality(docs, labels).toPandas().set_index("doc_id")
+    good = quality.quality(docs, labels).toPandas().set_index("doc_id").sort_index()
     assert (good.kept[:900] == (np.arange(900) % 5 != 0)).mean() > 0.97
     assert quality.quality(docs, labels.limit(0)).where("kept").count() == 902
     assert toxicity.toxic_documents(docs.limit(0), labels).count() == 0
@@ -224,3 +224,42 @@ def test_a_stored_graph_is_the_same_graph():
     again = vector_links.SmallWorld.from_rows(units, graph.rows())
     assert len(graph.layers) == len(again.layers) > 1
     assert all((a == b).all() for a, b in zip(graph.layers, again.layers))
+
+
+def test_the_exact_search_finds_every_nearest_vector():
+    """Made-up vectors: groups, repeated ones and opposite ones, in more and fewer dimensions than there are projections."""
+    rng = np.random.default_rng(6)
+    for size in (3, 16, 100):
+        v = rng.standard_normal((700, size))
+        v[:200] = v[0] + 0.3 * rng.standard_normal((200, size))
+        v[300:310], v[400] = v[300], -v[0]
+        v /= np.linalg.norm(v, axis=1, keepdims=True)
+        cosine = v[::10] @ v.T
+        least = np.sort(cosine, axis=1)[:, -6]
+        exact = vector_search.collision_search(v, v[::10], 6, exact=True)
+        assert all((np.sort(c[found])[-6:] >= low - 1e-9).all() for c, found, low in zip(cosine, exact, least))
+        usual = vector_search.collision_search(v, v[::10], 6)
+        assert np.mean([(c[found] >= low).sum() >= 6 for c, found, low in zip(cosine, usual, least)]) > 0.5
+        assert [len(f) for f in vector_search.collision_search(v[:4], v[:2], 6)] == [4, 4]
+
+
+def test_unlabelled_documents_all_lend_to_the_quality_classifier(spark):
+    """Made-up features; the sums over all partitions equal one sum over the rows without a sampled label."""
+    import pyarrow as pa
+
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((500, quality.CONTENT + quality.PAGE)).round(3)
+    stored = spark.createDataFrame([(i if i % 50 else None, r.tolist()) for i, r in enumerate(x)], "doc_id long, x array<float>")
+    teachers = [rng.standard_normal(n + 1) for n in (quality.CONTENT, quality.PAGE)]
+    learners = [w / 9 for w in teachers]
+    got = quality._lender(stored.repartition(5), pa.array([1, 2, 3], pa.int64()), 0.95)(teachers, learners)
+    rows = np.delete(x.astype(np.float32).astype(float), [1, 2, 3], axis=0)
+    views = [np.column_stack([v, np.ones(len(v))]) for v in (rows[:, :quality.CONTENT], rows[:, quality.CONTENT:])]
+    for i, (slopes, n) in enumerate(got):
+        taught = 1 / (1 + np.exp(-views[1 - i] @ teachers[1 - i]))
+        sure = (taught >= 0.95) | (taught <= 0.05)
+        own = views[i][sure]
+        p = 1 / (1 + np.exp(-own @ learners[i]))
+        assert n == sure.sum() > 0
+        assert np.allclose(slopes[:, -1], own.T @ (p - (taught[sure] > 0.5)))
+        assert np.allclose(slopes[:, :-1], np.einsum("ni,nj,n->ij", own, own, p * (1 - p)))
