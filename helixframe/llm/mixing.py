@@ -5,7 +5,6 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,22 +64,34 @@ def source_quotas(sizes: list[tuple[str | None, int]], weights: dict | None, blo
              zip(ends, [None, *ends])]} for i, ((s, n), t) in enumerate(zip(sizes, targets))]
 
 
+def stretches(size: int, quotas: Sequence[int], block: int, most: int = 3) -> list[tuple[int, int, int]]:
+    """``(start, end, words)`` per shard: the stretch of a source that a shard picks from, and how much it picks.
+
+    The stretches are as long as the quotas are large, and together they are the whole source.
+    """
+    ends = [size * sum(quotas[:k + 1]) // max(1, sum(quotas)) for k in range(len(quotas))]
+    return [(a, b, min(q * block, most * (b - a))) for a, b, q in zip([0, *ends], ends, quotas) if b > a]
+
+
 def mix(docs: DataFrame, weights: dict | None = None, block: int = 64, shards: int = 8, seed: int = 11) -> DataFrame:
     """Add ``size, source_size, target, taken`` to ``docs(doc_id, text, source)``.
 
-    A source's documents are laid end to end in a seeded order and cut into
-    blocks of ``block`` words.  The mix takes as many blocks from the start of
-    that order as the source's quotas add up to, going round again where they
-    exceed the source; only the document at the end is taken in part.  Equal
-    input gives an equal mix, whatever its order.  ``taken`` counts words,
+    A source's documents are laid end to end in a seeded order and dealt to the
+    shards as stretches.  From the start of its stretch each shard takes as many
+    blocks of ``block`` words as its quota says, going round again where the
+    quota exceeds the stretch; only the document where it ends is taken in part.
+    Equal input gives an equal mix, whatever its order.  ``taken`` counts words,
     repeats included, and never exceeds three times ``size``.
 
     The recipe has one row per source and is worked out on the driver; the
     documents never leave the executors.  A null source is a source of its own;
-    empty and null texts have size 0 and nothing is taken of them.
+    empty and null texts have size 0 and nothing is taken of them.  Repeated rows
+    are documents of their own.  Columns of ``docs`` with one of the new names
+    are replaced.
     """
     order = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("_size"))
-    rows = docs.withColumn("_size", word_count("text")).withColumn("_order", order)
+    rows = (docs.drop("size", "source_size", "target", "taken")
+            .withColumn("_size", word_count("text")).withColumn("_order", order))
     facts = cut_lineage(rows.select("source", "_order", "_size"))
     buckets = max(1, facts.count() // 5_000)
     # The upper bits of the order name its bucket: a source of any size is laid out by many tasks.
@@ -91,26 +102,31 @@ def mix(docs: DataFrame, weights: dict | None = None, block: int = 64, shards: i
 
     sizes = [(r["source"], r["n"]) for r in facts.groupBy("source").agg(F.sum("_size").alias("n")).collect()]
     recipe = docs.sparkSession.createDataFrame(
-        pd.DataFrame([(q["source"], q["source_size"], q["target"], sum(q["quotas"]) * block)
-                      for q in source_quotas(sizes, weights, block, shards)],
-                     columns=["source", "source_size", "target", "_quota"]).astype({"source": object}),
-        "source string, source_size long, target double, _quota long")
+        [(q["source"], q["source_size"], q["target"], stretches(q["source_size"], q["quotas"], block))
+         for q in source_quotas(sizes, weights, block, shards)],
+        "source string, source_size long, target double, _picks array<struct<start: long, end: long, words: long>>")
     plan = starts.join(recipe, starts["source"].eqNullSafe(recipe["source"])).drop(recipe["source"])
 
     rows = rows.withColumn("_bucket", bucket)
     within = F.sum("_size").over(Window.partitionBy("source", "_bucket").orderBy("_order", "doc_id")
                                  .rowsBetween(Window.unboundedPreceding, -1))
     laid = rows.withColumn("_within", F.coalesce(within, F.lit(0)))
-    plan = plan.select(F.col("source").alias("_s"), F.col("_bucket").alias("_b"), "source_size", "target", "_quota",
+    plan = plan.select(F.col("source").alias("_s"), F.col("_bucket").alias("_b"), "source_size", "target", "_picks",
                        "_from")
     laid = laid.join(plan, laid["source"].eqNullSafe(plan["_s"]) & (laid["_bucket"] == plan["_b"]))
     at = F.col("_from") + F.col("_within")
-    quota = F.least("_quota", 3 * F.col("source_size"))
-    rounds = F.when(F.col("source_size") > 0, F.floor(quota / F.col("source_size"))).otherwise(0)
-    part = F.greatest(F.lit(0), F.least("_size", quota - rounds * F.col("source_size") - at))
-    return (laid.withColumn("taken", (rounds * F.col("_size") + part).cast("long"))
+
+    def picked(pick):
+        """Words that a shard takes of the part of a document that lies in its stretch."""
+        start, end, length = F.greatest(at, pick["start"]), F.least(at + F.col("_size"), pick["end"]), pick["end"] - pick["start"]
+        rounds = F.floor(pick["words"] / length)
+        part = F.least(end, pick["start"] + pick["words"] - rounds * length) - start
+        return rounds * F.greatest(end - start, F.lit(0)) + F.greatest(part, F.lit(0))
+
+    taken = F.aggregate("_picks", F.lit(0).cast("long"), lambda total, pick: total + picked(pick))
+    return (laid.withColumn("taken", taken)
             .withColumn("size", F.col("_size"))
-            .drop("_size", "_order", "_bucket", "_within", "_s", "_b", "_quota", "_from"))
+            .drop("_size", "_order", "_bucket", "_within", "_s", "_b", "_picks", "_from"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
