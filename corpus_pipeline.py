@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, folder)``, works on all that the stage before
 kept and returns a DataFrame, which is written as Parquet and read again.
+Every stage takes nulls in any column, repeated rows and empty tables.
 """
 
 from __future__ import annotations
@@ -14,28 +15,27 @@ from helixframe.sources.tables import read_table
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier rejects go."""
+    """Documents that the quality classifier rejects go; without labels of both kinds all stay."""
     return quality.good_documents(docs, read_table(spark, folder, "labels"))
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity grammar rejects go."""
+    """Documents that the toxicity grammar rejects go; null and empty texts stay."""
     return toxicity.clean_documents(docs, read_table(spark, folder, "labels"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-copies stays."""
-    dropped = near_copies.near_copies(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near-copies stays, and one of repeated rows."""
+    return near_copies.without_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sources are repeated or cut to their target weights."""
+    """Sources are repeated or cut to their target weights; documents without words go, as they add nothing to the mix."""
     return mixing.mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every remaining document gets its place in a training sequence."""
+    """Every remaining document gets its place in a training sequence, also each repeat that the mix holds."""
     return packing.pack_documents(docs, queries.packing_tokenizer())
 
 

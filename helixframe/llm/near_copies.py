@@ -241,3 +241,19 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     return (rows.select("doc_id", *key).join(named, key, "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def without_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """One row, with all its columns, of each group of near-copies in ``docs(doc_id, text, ...)``.
+
+    Rows that share an id but not their text are documents of their own, and of
+    rows with equal id and text one stays.  Null, empty and blank texts are no
+    copies of others.  An empty table gives an empty result.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64(F.col("doc_id").cast("long"), "text"))
+    found = near_copies(keyed.select(F.col("_key").alias("doc_id"), "text"), percent)
+    # Documents that occur once and are kept, most of all, are not listed.
+    listed = cut_lineage(found.groupBy(F.col("doc_id").alias("_key")).agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
+                         .where("not kept or rows > 1").select("_key", "kept"))
+    repeated = keyed.join(listed.where("kept"), "_key", "left_semi").dropDuplicates(["_key"])
+    return keyed.join(listed, "_key", "left_anti").unionByName(repeated).select(docs.columns)
