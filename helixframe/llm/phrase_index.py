@@ -17,6 +17,8 @@ from helixframe.session import cut_lineage
 _BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 #: Words of a segment, unless one document alone has more.
 SEGMENT = 1 << 20
+#: Segments in a file: a task that writes or reads the index holds a file's segments in memory.
+FILE_SEGMENTS = 4
 #: Unused places between two documents of a segment, so that no match spans both.
 GAP = 64
 #: A long item is searched in pieces of this many words, which overlap by a window.
@@ -81,7 +83,7 @@ def build_index(docs: DataFrame) -> DataFrame:
             yield segment(number, ids, parts)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text"))
-    return cut_lineage(texts.mapInArrow(scan, _INDEX))
+    return cut_lineage(texts.mapInArrow(scan, _INDEX), FILE_SEGMENTS)
 
 
 def _pieces(items: DataFrame, window: int) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from helixframe.llm import phrase_index
 
@@ -80,3 +81,10 @@ def test_empty_tables(spark, texts):
     items = spark.createDataFrame(texts[1], "item_id long, text string")
     assert phrase_index.passages_in_documents(docs.limit(0), items).count() == 0
     assert phrase_index.passages_in_documents(docs, items.limit(0)).where("n_hit = 0").count() == len(texts[0])
+
+
+def test_an_index_file_holds_few_segments(spark, monkeypatch):
+    monkeypatch.setattr(phrase_index, "SEGMENT", 100)
+    docs = spark.createDataFrame([(i, f"w{i} " * 50) for i in range(60)], "doc_id long, text string").coalesce(1)
+    files = phrase_index.build_index(docs).groupBy(F.input_file_name()).count().collect()
+    assert sum(f["count"] for f in files) == 60 and max(f["count"] for f in files) <= phrase_index.FILE_SEGMENTS
