@@ -76,3 +76,22 @@ def test_turnaround_takes_event_times(spark):
     requests = spark.createDataFrame([(5, "spatial")], "request_id long, pipeline string")
     row = reports.job_turnaround(events, requests).first()
     assert (row.pipeline, str(row.month), row.jobs, row.wait_median, row.run_median) == ("spatial", "2026-01-01", 1, 60.0, 30.0)
+
+
+def test_large_datasets_are_searched_by_buckets(spark, monkeypatch):
+    """Cells around made-up centres, among them 40 copies of one cell; the second dataset is small."""
+    monkeypatch.setattr(emb, "WHOLE", 200)
+    rng = np.random.default_rng(7)
+    x = rng.standard_normal((900, 4)) + 5 * rng.integers(0, 3, (900, 1))
+    x[:40] = x[0]
+    rows = [(d, f"c{i:03}", v.tolist()) for d, n in ((1, 900), (2, 12)) for i, v in enumerate(x[-n:])]
+    got = emb.knn_graph(spark.createDataFrame(rows, "dataset_id long, observation_id string, pc array<double>"), k=15).toPandas()
+    assert not got.duplicated(["dataset_id", "src", "dst"]).any() and (got.src != got.dst).all()
+    for d, n in ((1, 900), (2, 12)):
+        y, g = x[-n:], got[got.dataset_id == d]
+        true = np.linalg.norm(y[:, None] - y, axis=2)
+        i, j = g.src.str[1:].astype(int), g.dst.str[1:].astype(int)
+        assert np.allclose(g.distance, true[i, j]) and (g.groupby("src").size() == min(15, n - 1)).all() and g.src.nunique() == n
+        np.fill_diagonal(true, np.inf)
+        last = np.sort(true, axis=1)[:, min(15, n - 1) - 1]
+        assert (g.distance <= last[i] + 1e-9).mean() >= 0.9
