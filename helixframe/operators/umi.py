@@ -150,8 +150,9 @@ def barcode_fixes(barcodes: DataFrame, whitelist: DataFrame) -> DataFrame:
         return (rows.where(F.length(code) > 0).select(code.alias(name), at.alias("at"))
                 .select(name, "at", F.expr(f"overlay({name} PLACING '' FROM at FOR 1)").alias("rest")))
 
+    # The list grows by a row for each position, which size estimates miss; a merge join sends it to no single machine.
     near = (blanked(seen.join(listed, "cell_barcode", "left_anti"), "cell_barcode")
-            .join(blanked(listed, "corrected"), ["at", "rest"]).groupBy("cell_barcode")
+            .join(blanked(listed, "corrected").hint("merge"), ["at", "rest"]).groupBy("cell_barcode")
             .agg(F.count("*").alias("n"), F.first("corrected").alias("corrected")).where("n = 1"))
     return (seen.join(listed, "cell_barcode", "left_semi").select("cell_barcode", code.alias("corrected"))
             .union(near.select("cell_barcode", "corrected")))
