@@ -71,19 +71,19 @@ def single_cell_counts(reads: DataFrame, expected_cells: int = EXPECTED_CELLS) -
     return counts.join(cells, ["run_id", "cell_barcode"], "left_semi")
 
 
-def one_mismatch_pairs(nodes: DataFrame, keys: list[str], seq: str) -> DataFrame:
-    """Pairs of distinct sequences within ``keys`` that differ at exactly one position.
+def one_mismatch_pairs(nodes: DataFrame, keys: list[str], seq: str, size: str) -> DataFrame:
+    """``(*keys, a, b, na, nb)``: sequences a < b within ``keys`` that differ at exactly one position, and their ``size``.
 
     Each sequence is emitted once per position with that position masked; two
     sequences sharing a masked key differ exactly there.  A masked key holds at
     most one sequence per base, so no group is ever large.
     """
-    masked = nodes.where(F.length(seq) > 0).select(*keys, seq, F.explode(F.sequence(F.lit(1), F.length(seq))).alias("i"))
-    masked = masked.withColumn("mk", F.concat(F.expr(f"substr({seq}, 1, i - 1)"), F.lit("*"),
-                                              F.expr(f"substr({seq}, i + 1)")))
-    a = masked.select(*keys, "i", "mk", F.col(seq).alias("a"))
-    b = masked.select(*keys, "i", "mk", F.col(seq).alias("b"))
-    return a.join(b, [*keys, "i", "mk"]).where(F.col("a") != F.col("b")).select(*keys, "a", "b")
+    masked = nodes.where(F.length(seq) > 0).select(*keys, seq, size, F.explode(F.sequence(F.lit(1), F.length(seq))).alias("i"))
+    alike = (masked.groupBy(*keys, "i", F.expr(f"overlay({seq} PLACING '*' FROM i FOR 1)").alias("mk"))
+             .agg(F.collect_list(F.struct(seq, size)).alias("alike")).where(F.size("alike") > 1))
+    pairs = alike.select(*keys, F.explode("alike").alias("x"), "alike").select(*keys, "x", F.explode("alike").alias("y"))
+    return pairs.where(F.col(f"x.{seq}") < F.col(f"y.{seq}")).select(
+        *keys, F.col(f"x.{seq}").alias("a"), F.col(f"y.{seq}").alias("b"), F.col(f"x.{size}").alias("na"), F.col(f"y.{size}").alias("nb"))
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, keys: list[str], node: str,
@@ -118,15 +118,16 @@ def umi_count_directional(reads: DataFrame) -> DataFrame:
     is the number of connected components with edges taken as undirected.
     """
     keys = ["run_id", "cell_barcode", "gene_id"]
-    r = usable_reads(reads)
-    nodes = r.groupBy(*keys, "umi").agg(F.count("*").alias("n")).cache()
-    pairs = one_mismatch_pairs(nodes.select(*keys, "umi"), keys, "umi")
-    na = nodes.select(*keys, F.col("umi").alias("a"), F.col("n").alias("na"))
-    nb = nodes.select(*keys, F.col("umi").alias("b"), F.col("n").alias("nb"))
-    e = pairs.join(na, [*keys, "a"]).join(nb, [*keys, "b"])
-    e = e.where((F.col("na") >= 2 * F.col("nb") - 1) | (F.col("nb") >= 2 * F.col("na") - 1)).select(*keys, "a", "b")
-    comp = connected_components(e, nodes.select(*keys, "umi"), keys, "umi")
-    return comp.groupBy(*keys).agg(F.count_distinct("label").alias("count"))
+    nodes = usable_reads(reads).groupBy(*keys, "umi").agg(F.count("*").alias("n"))
+    nodes = cut_lineage(nodes.withColumn("umis", F.count("umi").over(Window.partitionBy(*keys))))
+    # Most genes of a cell have a single UMI, which has nothing to merge with.
+    pairs = one_mismatch_pairs(nodes.where("umis > 1"), keys, "umi", "n")
+    e = cut_lineage(pairs.where((F.col("na") >= 2 * F.col("nb") - 1) | (F.col("nb") >= 2 * F.col("na") - 1)).select(*keys, "a", "b"))
+    linked = e.select(*keys, F.col("a").alias("umi")).union(e.select(*keys, "b")).distinct()
+    merged = (connected_components(e, linked, keys, "umi").groupBy(*keys)
+              .agg((F.count("*") - F.count_distinct("label")).alias("merged")))
+    counts = nodes.groupBy(*keys).agg(F.first("umis").alias("umis")).join(merged, keys, "left")
+    return counts.select(*keys, (F.col("umis") - F.coalesce("merged", F.lit(0))).alias("count"))
 
 
 def barcode_whitelist(reads: DataFrame, whitelist: DataFrame) -> DataFrame:
