@@ -50,11 +50,11 @@ def doublet_score(counts: DataFrame, k: int = 15, threshold: float = 0.5, seed:
     """
     real = cells.present_counts(counts)
     both = real.unionByName(simulate_doublets(counts, seed))
-    norm = cells.log_normalize(both)
-    real_norm = norm.where(~F.col("observation_id").startswith(SIM_PREFIX))
+    norm = cut_lineage(cells.log_normalize(both))
+    simulated = F.col("observation_id").startswith(SIM_PREFIX)
+    real_norm = norm.where(~simulated)
     hvg = cells.highly_variable_genes(real_norm)
-    model, stats = emb.pca_model(real_norm, hvg)
-    scores = cut_lineage(emb.pca_scores(norm, hvg, model, stats))
+    scores = cut_lineage(emb.pca_scores(real_norm, hvg, norm.where(simulated)))
     points = scores.where(~F.col("observation_id").startswith(SIM_PREFIX))
     nn = emb.knn(points, scores, k=k)
     share = nn.groupBy("dataset_id", F.col("src").alias("observation_id")).agg(

@@ -45,8 +45,7 @@ def annotate_by_model(spark: SparkSession, root: str) -> DataFrame:
     predictions = annotation_models.score_cells(
         norm, entries.where(~intercept), entries.where(intercept).select("model", "class", F.col("weight").alias("bias")))
     hvg = cells.highly_variable_genes(norm)
-    model, stats = emb.pca_model(norm, hvg)
-    scores = cut_lineage(emb.pca_scores(norm, hvg, model, stats))
+    scores = cut_lineage(emb.pca_scores(norm, hvg))
     clusters = emb.graph_clusters(cut_lineage(emb.knn_graph(scores)), [1.0])
     return annotation_models.majority_by_cluster(predictions, clusters)
 
