@@ -140,6 +140,22 @@ def test_marker_weights_are_at_the_minimum(spark):
     assert np.allclose(w.sum(0), 0, atol=1e-3) and got.loc[got["rank"] == 1, "gene_id"].tolist() == ["g0", "g1", "g2"]
 
 
+def test_marker_fits_of_many_cells_share_their_rounds(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(d, f"c{i}", f"g{j}", float(v)) for d in (1, 2, 3) for i in range(40) for j, v in enumerate(rng.poisson(1 + 2 * (i % 2 == np.arange(4) % 2)))]
+    norm = spark.createDataFrame(rows, "dataset_id long, observation_id string, gene_id string, value double")
+    cells = spark.createDataFrame([(d, f"c{i}", f"t{i % 2}") for d in (1, 2, 3) for i in range(40)],
+                                  "dataset_id long, observation_id string, cell_type string")
+    key = ["dataset_id", "cell_type", "gene_id"]
+    alone = markers.marker_logreg(norm, cells).toPandas().set_index(key).sort_index()
+    rounds = []
+    monkeypatch.setattr(markers, "FEW_CELLS", 0)
+    monkeypatch.setattr(markers, "_fit_many", lambda *args, fit=markers._fit_many: rounds.append(len(args[1])) or fit(*args))
+    shared = markers.marker_logreg(norm, cells).toPandas().set_index(key).sort_index()
+    assert rounds == [3] and len(shared) == 3 * 2 * 4
+    assert np.allclose(shared["weight"], alone["weight"], atol=0.01 * alone["weight"].abs().max())
+
+
 def test_barcode_takes_the_only_listed_neighbour(spark):
     listed = spark.createDataFrame([("AAAA",), ("AATT",), ("CCCC",), ("CCCC",)], "cell_barcode string")
     seen = spark.createDataFrame([(b,) for b in ("AAAA", "AAAT", "NCCC", "CCC", "GGGG", "CCGC", "")], "cell_barcode string")
