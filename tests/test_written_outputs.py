@@ -65,3 +65,10 @@ def test_exported_rows_are_counted_where_they_lie(spark, tmp_path):
 def test_unreadable_sheets_are_named_with_their_reason(spark):
     lines = spark.createDataFrame([("SH1", "a.xlsx", 1, "?"), ("SH2", "a.csv", 1, " "), ("SH3", "a.tsv", 1, "sample")], LINES)
     assert {r.sheet_id: r.reason for r in sheet_source.quarantine(lines).collect()} == {"SH1": "not_text_sheet", "SH2": "no_header"}
+
+
+def test_many_parameter_files_are_shared_among_tasks(spark, tmp_path):
+    rows = spark.createDataFrame([(i, "a", "1") for i in range(40)], "request_id long, name string, value string")
+    params.write_param_files(rows, f"{tmp_path}/out")
+    files = list((tmp_path / "out").glob("request_id=*/part-*"))
+    assert len(files) == 40 and len({f.name.split("-")[1] for f in files}) > 1
