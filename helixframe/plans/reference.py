@@ -47,7 +47,8 @@ def annotate_by_model(spark: SparkSession, root: str) -> DataFrame:
     hvg = cells.highly_variable_genes(norm)
     scores = cut_lineage(emb.pca_scores(norm, hvg))
     clusters = emb.graph_clusters(cut_lineage(emb.knn_graph(scores)), [1.0])
-    return annotation_models.majority_by_cluster(predictions, clusters)
+    # The vote reads both twice.
+    return annotation_models.majority_by_cluster(cut_lineage(predictions), cut_lineage(clusters))
 
 
 def step_failures(spark: SparkSession, root: str) -> DataFrame:
