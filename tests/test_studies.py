@@ -87,6 +87,25 @@ def test_contrasts_equal_least_squares_by_hand(spark):
     assert {got["open", g][c] for g in ("g0", "g3") for c in ("log2fc", "t", "p", "q")} == {None}
 
 
+def test_counts_are_brought_together_once_for_all_contrasts(spark):
+    rows = _study(np.random.default_rng(3))
+    rows[0][5].append(("one_side", 90.0))
+    rows += [rows[1], (1, "empty", "ad", None, None, []), (2, "alone", "ad", None, None, [("g1", 1.0)])]
+    contrasts = spark.createDataFrame([(1, "plain", "condition", "ctrl", "ad", None, None, None),
+                                       (1, "sex", "condition", "ctrl", "ad", "sex", None, None),
+                                       (1, "none", "condition", "ctrl", "other", None, None, None),
+                                       (3, "no_study", "condition", "ctrl", "ad", None, None, None)], CONTRAST)
+    samples = spark.createDataFrame(rows, SAMPLE)
+    whole, parts = (st.study_differential(contrasts, samples, samples_per_part=n) for n in (1000, 1))
+    # Lists of values by gene and contrast would hold every count as often as there are contrasts.
+    assert "collect_list" not in parts._jdf.queryExecution().optimizedPlan().toString()
+    got = sorted(map(tuple, parts.collect()))
+    assert all(a == pytest.approx(b) for a, b in zip(got, sorted(map(tuple, whole.collect())), strict=True))
+    assert {r[1] for r in got} == {"plain", "sex"} and {r[2] for r in got} == {f"g{k}" for k in range(40)}
+    # The sample that comes twice is joined twice with itself, so it weighs four times: 12 samples, 3 more, 2 coefficients.
+    assert {r[4] for r in got if r[1] == "plain" and r[2] != "g5"} == {13}
+
+
 def test_results_are_written_by_contrast(spark, tmp_path):
     results = spark.createDataFrame([(1, "007", "g", 1.0), (1, "a/b", "g", None)],
                                     "study_id long, contrast_id string, gene_id string, log2fc double")
