rank_genes_wilcoxon: sort p-values once and join the large result once

Symptom: rank_genes_wilcoxon spilled to disk when it adjusted p-values and joined the rows of all genes and cell types.
Evidence: over tables ten times sf0.1, 6 cores and a heap of 1.6 GB, 4450 MB of memory spilled to 374 MB on disk. Three
sorts of a group were held at the same time, and the result went through three joins, each with a shuffle.
Fix: the adjustment takes all it needs from one order of the p-values, for every test that uses it. A gene's rank sums
stay together until the cell types are joined, so the rows of all genes and cell types are made last.
Effect: at 1 GB of input CPU 2731 -> 1832 s, shuffle 9.25 -> 4.05 GB, spill 0.65 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 1476 -> 973 MB; at 6 GB of input CPU 11578 -> 8824 s, shuffle 54.91 -> 25.90 GB, spill 1.25 -> 0.04 GB, read 0.91 -> 0.91 GB, longest task 60 -> 31 s, peak JVM execution memory of a task 2428 -> 2058 MB; with hot keys, at 1 GB of input CPU 2403 -> 1521 s, shuffle 7.29 -> 2.96 GB, spill 0.63 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 1678 -> 790 MB.

@@ -176,15 +176,15 @@ def bh_adjust(df: DataFrame, p: str, by: list[str], out: str = "q") -> DataFrame
     """Benjamini–Hochberg q-values of column ``p`` within groups ``by``.
 
     Ties share the largest rank; null p-values are excluded from the count and
-    get a null q.  Two windows per group, no collection of the group.
+    get a null q.  All windows go from the largest p-value down, so a group is
+    sorted once.
     """
     pc = F.col(p)
-    m = F.count(pc).over(Window.partitionBy(*by))
-    r = F.count(pc).over(Window.partitionBy(*by).orderBy(pc.asc_nulls_last())
-                         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    down = Window.partitionBy(*by).orderBy(pc.desc_nulls_last())
+    m = F.count(pc).over(down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    r = m + 1 - F.rank().over(down)
     tmp = df.withColumn("_bh", F.when(pc.isNotNull(), pc * m / r))
-    run = F.min("_bh").over(Window.partitionBy(*by).orderBy(pc.desc_nulls_last())
-                            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    run = F.min("_bh").over(down.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     return tmp.withColumn(out, F.when(pc.isNotNull(), F.least(run, F.lit(1.0)))).drop("_bh")
 
 

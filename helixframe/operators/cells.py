@@ -234,17 +234,21 @@ def rank_genes_wilcoxon(norm: DataFrame, observations: DataFrame) -> DataFrame:
 
     Absent pairs are zeros and form one tie block whose average rank is
     ``(n0 + 1) / 2``; only the positive values are sorted, per dataset and gene.
+    The result has a row for every gene and cell type, far more than there are
+    genes, so a gene's sums stay together until all else is joined.
     """
     lab = labelled_observations(observations)
     v = norm.join(lab, ["dataset_id", "observation_id"]).where(F.col("value") > 0)
-    n_lab = lab.groupBy("dataset_id").agg(F.count("*").alias("N"))
-    nnz = v.groupBy("dataset_id", "gene_id").agg(F.count("*").alias("nnz"))
     v = average_rank(v, ["dataset_id", "gene_id"], "value", "r")
     rs = v.groupBy("dataset_id", "cell_type", "gene_id").agg(F.sum("r").alias("rsum"), F.count("*").alias("nz_in"))
-    sizes = lab.groupBy("dataset_id", "cell_type").agg(F.count("*").alias("n_in"))
-    grid = norm.select("dataset_id", "gene_id").distinct().join(sizes, "dataset_id")
-    j = (grid.join(rs, ["dataset_id", "cell_type", "gene_id"], "left").join(nnz, ["dataset_id", "gene_id"], "left")
-         .join(n_lab, "dataset_id").fillna(0, subset=["nz_in", "nnz"]).fillna(0.0, subset=["rsum"]))
+    found = rs.groupBy("dataset_id", "gene_id").agg(F.sum("nz_in").alias("nnz"), F.map_from_entries(
+        F.collect_list(F.struct("cell_type", F.struct("rsum", "nz_in")))).alias("sums"))
+    sizes = (lab.groupBy("dataset_id", "cell_type").agg(F.count("*").alias("n_in"))
+             .withColumn("N", F.sum("n_in").over(Window.partitionBy("dataset_id"))))
+    j = (norm.select("dataset_id", "gene_id").distinct().join(found, ["dataset_id", "gene_id"], "left")
+         .join(sizes, "dataset_id").withColumn("own", F.try_element_at("sums", F.col("cell_type")))
+         .select("dataset_id", "cell_type", "gene_id", "n_in", "N", "nnz", "own.rsum", "own.nz_in")
+         .fillna(0, subset=["nz_in", "nnz"]).fillna(0.0, subset=["rsum"]))
     n0 = (F.col("N") - F.col("nnz")).cast("double")
     n1 = F.col("n_in").cast("double")
     n2 = (F.col("N") - F.col("n_in")).cast("double")
