barcode_correction: look barcodes up by four parts, not by every position

Symptom: barcode_correction shuffled far more than it read.
Evidence: over tables ten times sf0.1 it shuffled 945 MB, 431 of them for the barcode list, which was sent once for every
position of a barcode, 16 times as a rule.
Fix: barcodes are cut into up to four parts. Two that differ at one position agree in all parts but one, so the list is
sent four times, and the few pairs found that way are compared. No table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1582 -> 1251 s, shuffle 10.05 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 9263 -> 5514 s, shuffle 60.49 -> 38.34 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 6.59 GB, longest task 137 -> 29 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1733 -> 1225 s, shuffle 10.09 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -140,20 +140,24 @@ def barcode_fixes(barcodes: DataFrame, whitelist: DataFrame) -> DataFrame:
     """``(cell_barcode, corrected)``: the listed barcode that each of ``barcodes`` stands for, if there is just one.
 
     A listed barcode stands for itself, another one for the only listed barcode that differs at one position.  The
-    two are found by an equi-join on the text with that position left out, so nothing is compared pair by pair.
+    text is cut into up to four parts, and the two agree in all parts but one.  So they are found by an equi-join on
+    the text without a part, and only the few pairs that this gives are compared.
     """
     listed = whitelist.select("cell_barcode").distinct()
     seen = barcodes.select("cell_barcode").distinct()
     code = F.col("cell_barcode")
 
     def blanked(rows: DataFrame, name: str) -> DataFrame:
-        at = F.explode(F.sequence(F.lit(1), F.length(code)))
-        return (rows.where(F.length(code) > 0).select(code.alias(name), at.alias("at"))
-                .select(name, "at", F.expr(f"overlay({name} PLACING '' FROM at FOR 1)").alias("rest")))
-
-    # The list grows by a row for each position, which size estimates miss; a merge join sends it to no single machine.
+        width = F.ceil(F.length(code) / 4).cast("int")
+        return (rows.where(F.length(code) > 0).select(code.alias(name), width.alias("width"))
+                .select(name, "width", F.explode(F.sequence(F.lit(1), F.length(name), F.col("width"))).alias("at"))
+                .select(name, "at", F.expr(f"overlay({name} PLACING '' FROM at FOR width)").alias("rest")))
+
+    # One edit between texts of equal length is one other character.
+    one_off = (F.length("cell_barcode") == F.length("corrected")) & (F.levenshtein("cell_barcode", "corrected") == 1)
+    # The list grows by a row for each part, which size estimates miss; a merge join sends it to no single machine.
     near = (blanked(seen.join(listed, "cell_barcode", "left_anti"), "cell_barcode")
-            .join(blanked(listed, "corrected").hint("merge"), ["at", "rest"]).groupBy("cell_barcode")
+            .join(blanked(listed, "corrected").hint("merge"), ["at", "rest"]).where(one_off).groupBy("cell_barcode")
             .agg(F.count("*").alias("n"), F.first("corrected").alias("corrected")).where("n = 1"))
     return (seen.join(listed, "cell_barcode", "left_semi").select("cell_barcode", code.alias("corrected"))
             .union(near.select("cell_barcode", "corrected")))
